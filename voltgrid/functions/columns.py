@@ -52,7 +52,8 @@ def parse_report_ts(text, max_year: int = 2262) -> Column:
     ``try_make_timestamp_ntz`` so the session time zone can never move a value.
     """
     t = _col(text)
-    parts = [F.regexp_extract(t, _REPORT_TS, i).cast("int") for i in range(1, 7)]
+    pieces = F.split(t, "[/ :]")
+    parts = [F.get(pieces, i).cast("int") for i in range(6)]
     ts = F.when(t.rlike(_REPORT_TS), F.try_make_timestamp_ntz(*parts))
     return F.when(F.year(ts) <= max_year, ts)
 
