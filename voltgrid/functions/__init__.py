@@ -6,6 +6,7 @@ from voltgrid.functions.columns import (
     bucketize,
     csv_field_count,
     csv_fields,
+    date_from_parts,
     is_csv_name,
     map_values,
     minutes_between,
@@ -20,6 +21,6 @@ from voltgrid.functions.columns import (
 )
 
 __all__ = [
-    "archive_month", "bin_order", "bucketize", "csv_field_count", "is_csv_name", "name_part", "csv_fields", "map_values", "minutes_between", "month_key",
+    "archive_month", "bin_order", "bucketize", "csv_field_count", "is_csv_name", "name_part", "csv_fields", "date_from_parts", "map_values", "minutes_between", "month_key",
     "normalize_name", "occurred", "parse_report_ts", "season", "strip_cr", "to_double",
 ]

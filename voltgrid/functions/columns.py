@@ -138,3 +138,9 @@ def is_csv_name(name) -> Column:
     """True when a file name ends in ``.csv`` or ``.CSV``."""
     n = _col(name)
     return n.endswith(".csv") | n.endswith(".CSV")
+
+
+def date_from_parts(year, month, day) -> Column:
+    """Calendar date from year, month and day; impossible dates give NULL."""
+    zero = F.lit(0)
+    return F.to_date(F.try_make_timestamp_ntz(_col(year), _col(month), _col(day), zero, zero, zero))
