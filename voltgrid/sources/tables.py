@@ -12,3 +12,20 @@ INPUT_TABLES = ("report_lines", "outage_detail", "weather_daily", "substation_ga
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table (Parquet) of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """One input table read as a stream of its Parquet files.
+
+    A table stored as a folder streams its files as they appear; a table
+    stored as a single file streams from its folder, filtered to that name.
+    """
+    path = table_path(data_dir, name)
+    schema = read_table(spark, data_dir, name).schema
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
