@@ -34,10 +34,9 @@ def daily_means(intervals: DataFrame, feed: Feed) -> DataFrame:
     return agg.select("DATE", "REGIONID", *feed.daily_measures)
 
 
-def feed_daily(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """Daily table of one feed, built lazily without writing (used by the panel)."""
-    lines = read_table(spark, data_dir, "report_lines")
-    return daily_means(bind_feed_lines(lines, market_catalog(lines), feed), feed)
+def feed_daily(lines: DataFrame, catalog: DataFrame, feed: Feed) -> DataFrame:
+    """Daily table of one feed from report lines and their file catalog, without writing."""
+    return daily_means(bind_feed_lines(lines, catalog, feed), feed)
 
 
 def _sorted_intervals(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from voltgrid.functions import map_values, minutes_between, normalize_name, pars
 from voltgrid.operators.broadcast import checked_broadcast
 from voltgrid.operators.fuzzy import best_match
 from voltgrid.plans.output import RunOutput
+from voltgrid.session import materialize
 from voltgrid.sources.tables import read_table
 
 KEPT_COLUMNS = [
@@ -161,7 +162,7 @@ def regional_outage_frames(spark: SparkSession, data_dir: str) -> dict:
 def daily_outages_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily outage table without writing intermediate tables (used by the panel)."""
     f = regional_outage_frames(spark, data_dir)
-    mapping = substation_region_mapping(f["ids"], f["candidates"]).checkpoint(eager=True)
+    mapping = materialize(substation_region_mapping(f["ids"], f["candidates"]))
     return daily_outages(outage_days(outages_with_region(f["clean"], mapping)))
 
 

@@ -24,8 +24,9 @@ from voltgrid.plans.market import feed_daily
 from voltgrid.plans.outages import daily_outages_lazy
 from voltgrid.plans.output import RunOutput
 from voltgrid.plans.weather import regional_weather_lazy
-from voltgrid.session import checkpoint_dir
-from voltgrid.sources.tables import INPUT_TABLES
+from voltgrid.session import checkpoint_dir, materialize
+from voltgrid.sources.reports import market_catalog
+from voltgrid.sources.tables import INPUT_TABLES, read_table
 from voltgrid.session import table_path
 
 KEYS = ["Date", "RegionID"]
@@ -84,12 +85,14 @@ def combine_daily(frames: list[DataFrame]) -> DataFrame:
 
 def daily_inputs(spark: SparkSession, data_dir: str) -> dict:
     """The five daily tables of the panel, built lazily from raw inputs."""
+    lines = read_table(spark, data_dir, "report_lines")
+    catalog = market_catalog(lines)
     return {
         "weather": regional_weather_lazy(spark, data_dir),
         "outages": daily_outages_lazy(spark, data_dir),
-        "dispatch": feed_daily(spark, data_dir, fd.DISPATCH_PRICE),
-        "trading": feed_daily(spark, data_dir, fd.TRADING_PRICE),
-        "summary": feed_daily(spark, data_dir, fd.REGION_SUMMARY),
+        "dispatch": feed_daily(lines, catalog, fd.DISPATCH_PRICE),
+        "trading": feed_daily(lines, catalog, fd.TRADING_PRICE),
+        "summary": feed_daily(lines, catalog, fd.REGION_SUMMARY),
     }
 
 
@@ -124,13 +127,17 @@ def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
     return tuple(sorted(stamp, key=str))
 
 
+def _panel_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir, _input_stamp(spark, data_dir))
+
+
 def study_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study-period panel (all 85 measures), computed once per session and input state."""
-    key = (spark.sparkContext.applicationId, data_dir, _input_stamp(spark, data_dir))
+    key = _panel_key(spark, data_dir)
     cached = _PANELS.get(key)
     if cached is None:
         checkpoint_dir(spark)
-        cached = in_study(build_panel(**daily_inputs(spark, data_dir))).checkpoint(eager=True)
+        cached = materialize(in_study(build_panel(**daily_inputs(spark, data_dir))))
         _PANELS[key] = cached
     return cached
 
@@ -203,7 +210,9 @@ def master_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = RunOutput(spark, "master_panel")
     parts = {k: out.write(v, k) for k, v in daily_inputs(spark, data_dir).items()}
+    key = _panel_key(spark, data_dir)
     panel = out.write(build_panel(**parts), "panel")
+    _PANELS[key] = in_study(panel)
     return returned_columns(in_study(panel))
 
 

@@ -120,3 +120,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, spark: SparkSession | None = None):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once (a reliable checkpoint of an uncached plan computes it twice), and
+    the files live where every executor can reach them.
+    """
+    spark = spark or df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/voltgrid-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -27,6 +27,7 @@ from voltgrid.functions import (
     to_double,
 )
 from voltgrid.operators.broadcast import checked_broadcast
+from voltgrid.session import materialize
 
 MARKET_DATASETS = ("DISPATCHPRICE", "DISPATCHREGIONSUM", "TRADINGPRICE")
 ENVELOPE_FIELDS = 4
@@ -121,7 +122,7 @@ def market_catalog(lines: DataFrame) -> DataFrame:
         f = feed_file_filter(ds)
         filt = f if filt is None else (filt | f)
     cat = file_catalog(lines, filt).withColumn("feed", name_part(F.col("file_name"), 1))
-    return cat.checkpoint(eager=True)
+    return materialize(cat)
 
 
 def rejected_report_files(catalog: DataFrame) -> DataFrame:

@@ -9,9 +9,20 @@ from voltgrid.session import table_path
 INPUT_TABLES = ("report_lines", "outage_detail", "weather_daily", "substation_gazetteer")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table (Parquet) of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One input table (Parquet) of ``data_dir``.
+
+    With ``spread``, a table that yields fewer scan partitions than the
+    cluster has cores (a small table in few row groups) is spread round-robin
+    so per-row parsing runs on every core.  Large tables already split into
+    many partitions and are left as scanned, without a shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -21,7 +32,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     stored as a single file streams from its folder, filtered to that name.
     """
     path = table_path(data_dir, name)
-    schema = read_table(spark, data_dir, name).schema
+    schema = read_table(spark, data_dir, name, spread=False).schema
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from voltgrid import feeds as fd
 from voltgrid.feeds import Feed
 from voltgrid.operators.broadcast import checked_broadcast
-from voltgrid.session import checkpoint_dir, new_run_dir
+from voltgrid.session import checkpoint_dir, new_run_dir, materialize
 from voltgrid.sources.reports import bind_feed_lines, feed_file_filter, file_catalog
 from voltgrid.sources.tables import read_table
 from voltgrid.streaming.state import BatchFolders
@@ -58,7 +58,7 @@ def daily_schema(feed: Feed) -> T.StructType:
 def feed_partials(lines: DataFrame, feed: Feed) -> DataFrame:
     """Partial sums per file of the given lines (rejected files give nothing)."""
     filt = feed_file_filter(feed.dataset)
-    catalog = file_catalog(lines, filt).withColumn("feed", F.lit(feed.dataset)).checkpoint(eager=True)
+    catalog = materialize(file_catalog(lines, filt).withColumn("feed", F.lit(feed.dataset)))
     return partial_sums(bind_feed_lines(lines, catalog, feed, keep_file=True), feed)
 
 
@@ -91,7 +91,7 @@ def refresh_daily_feed(spark: SparkSession, lines: DataFrame, feed: Feed, state_
     files = lines.filter(feed_file_filter(feed.dataset)).select("file_name").distinct()
     owners = st.processed_sources("file_name")
     new_files = files if owners is None else files.join(owners.select("file_name"), "file_name", "left_anti")
-    new_files = new_files.checkpoint(eager=True)
+    new_files = materialize(new_files)
     if new_files.count() > 0:
         batch = BatchFolders.new_batch_id()
         new_lines = lines.join(checked_broadcast(new_files), "file_name", "left_semi")

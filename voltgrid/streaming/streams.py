@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from voltgrid import feeds as fd
 from voltgrid.feeds import Feed
 from voltgrid.plans import outages as ou
-from voltgrid.session import checkpoint_dir, new_run_dir
+from voltgrid.session import checkpoint_dir, new_run_dir, materialize
 from voltgrid.sources.reports import feed_file_filter
 from voltgrid.sources.tables import read_table, read_table_stream
 from voltgrid.streaming.incremental import catch_up_snapshot, daily_schema, feed_partials
@@ -52,7 +52,7 @@ def feed_batch(spark: SparkSession, st: BatchFolders, feed: Feed, batch: DataFra
     attempt = _attempt(batch_id)
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(LINE_BUCKETS)).cast("int")
     st.write(batch.withColumn("bucket", bucket), "lines", attempt)
-    touched = batch.select("file_name").distinct().withColumn("bucket", bucket).checkpoint(eager=True)
+    touched = materialize(batch.select("file_name").distinct().withColumn("bucket", bucket))
     buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
     stored = st.read("lines", st.batches("lines"))
     file_lines = (
@@ -110,11 +110,11 @@ def outage_batch(spark: SparkSession, st: BatchFolders, candidates: DataFrame, b
     if _already_done(st, batch_id):
         return
     attempt = _attempt(batch_id)
-    clean = ou.clean_outages(batch).checkpoint(eager=True)
+    clean = materialize(ou.clean_outages(batch))
     ids = ou.substation_ids(clean)
     known = st.read("mapping", st.batches("mapping"))
     new_ids = ids if known is None else ids.join(known.select("SUBSTATIONID"), "SUBSTATIONID", "left_anti")
-    new_ids = new_ids.checkpoint(eager=True)
+    new_ids = materialize(new_ids)
     if new_ids.count() > 0:
         st.write(ou.substation_region_mapping(new_ids, candidates), "mapping", attempt)
     mapping = st.read("mapping", st.batches("mapping")).dropDuplicates(["SUBSTATIONID"])
@@ -154,7 +154,7 @@ def stream_daily_outages(spark: SparkSession, data_dir: str, state_dir: str | No
     checkpoint_dir(spark)
     root = state_dir or new_run_dir(spark, "stream_daily_outages")
     st = BatchFolders(spark, root)
-    candidates = ou.gazetteer_candidates(read_table(spark, data_dir, "substation_gazetteer")).checkpoint(eager=True)
+    candidates = materialize(ou.gazetteer_candidates(read_table(spark, data_dir, "substation_gazetteer")))
     source = read_table_stream(spark, data_dir, "outage_detail", max_files_per_trigger)
     query = (
         source.writeStream.foreachBatch(lambda df, i: outage_batch(spark, st, candidates, df, i))
