@@ -128,9 +128,23 @@ def similarity_scores(queries: list[str], cands: list[str]) -> np.ndarray:
 
 
 def _score_encoded(q_codes, q_len, q_masks, queries, c_codes, c_len, c_masks, cands) -> np.ndarray:
+    """Score matrix of every query against every candidate."""
     nq, nc = len(q_len), len(c_len)
     qi = np.repeat(np.arange(nq), nc)
     ci = np.tile(np.arange(nc), nq)
+    score = _score_pairs(q_codes, q_len, q_masks, c_codes, c_len, c_masks, qi, ci).reshape(nq, nc)
+    # Strings longer than a machine word fall back to the exact dynamic program.
+    for a in np.nonzero(q_len > WORD_BITS)[0]:
+        for b in range(nc):
+            score[a, b] = _score_slow(queries[a], cands[b])
+    for b in np.nonzero(c_len > WORD_BITS)[0]:
+        for a in range(nq):
+            score[a, b] = _score_slow(queries[a], cands[b])
+    return score
+
+
+def _score_pairs(q_codes, q_len, q_masks, c_codes, c_len, c_masks, qi, ci) -> np.ndarray:
+    """Scores of the pairs (queries[qi[p]], cands[ci[p]]) for strings of at most one word."""
     m = np.minimum(q_len[qi], c_len[ci])
     n = np.maximum(q_len[qi], c_len[ci])
     # Indel ratio, with the candidate as the bit pattern.
@@ -173,19 +187,30 @@ def _score_encoded(q_codes, q_len, q_masks, queries, c_codes, c_len, c_masks, ca
         scaled = _round_div(scale * partial, np.full(len(need), 10))
         score[need] = np.maximum(ratio[need], scaled)
     score[(m == 0)] = 0
-    score = score.reshape(nq, nc)
-    # Strings longer than a machine word fall back to the exact dynamic program.
-    long_q = np.nonzero(q_len > WORD_BITS)[0]
-    long_c = np.nonzero(c_len > WORD_BITS)[0]
-    for a in long_q:
-        for b in range(nc):
-            score[a, b] = _score_slow(queries[a], cands[b])
-    for b in long_c:
-        for a in range(nq):
-            score[a, b] = _score_slow(queries[a], cands[b])
     return score
 
 
+def pair_scores(queries: list[str], cands: list[str]) -> np.ndarray:
+    """Score of each (queries[i], cands[i]) pair."""
+    width = max([len(x) for x in list(queries) + list(cands)] + [1])
+    q_codes, q_len = _encode(queries, width)
+    c_codes, c_len = _encode(cands, width)
+    idx = np.arange(len(queries))
+    out = _score_pairs(q_codes, q_len, _match_masks(q_codes, q_len), c_codes, c_len,
+                       _match_masks(c_codes, c_len), idx, idx)
+    for i in np.nonzero((q_len > WORD_BITS) | (c_len > WORD_BITS))[0]:
+        out[i] = _score_slow(queries[i], cands[i])
+    return out
+
+
+@F.pandas_udf(T.IntegerType())
+def similarity(q: pd.Series, c: pd.Series) -> pd.Series:
+    """Similarity score of normalised string pairs (Arrow-batched)."""
+    qs = q.fillna("").astype(str).tolist()
+    cs = c.fillna("").astype(str).tolist()
+    return pd.Series(pair_scores(qs, cs).astype("int32"))
+
+
 def best_match(ids: DataFrame, query_col: str, candidates: DataFrame, cand_text: str,
                cand_key: str, cand_payload: list[str], score_col: str = "score",
                batch_size: int = 64,
@@ -260,3 +285,27 @@ def ngrams(col, n: int = 3):
         lambda i: F.substring(c, i, n),
     )
     return F.array_distinct(F.filter(grams, lambda g: g != ""))
+
+
+def blocked_best_match(ids: DataFrame, query_col: str, candidates: DataFrame, cand_text: str,
+                       cand_key: str, cand_payload: list[str], n: int = 3,
+                       score_col: str = "score") -> DataFrame:
+    """Best candidate per id among candidates sharing at least one character n-gram.
+
+    For candidate lists too large to ship whole: ids and candidates are
+    exploded into their distinct n-grams and equi-joined on them (a shuffle
+    join, AQE splitting hot n-grams), the distinct (id, candidate) pairs are
+    scored in Arrow batches, and the best pair per id wins (ties to the
+    smallest key).  Ids sharing no n-gram with any candidate get no row.
+    """
+    ship_package(ids.sparkSession)
+    q = ids.select(query_col).distinct().select(query_col, F.explode(ngrams(query_col, n)).alias("_g"))
+    c = candidates.select(cand_key, cand_text, *cand_payload).withColumn("_g", F.explode(ngrams(cand_text, n)))
+    pairs = q.join(c, "_g").drop("_g").dropDuplicates([query_col, cand_key])
+    scored = pairs.withColumn(score_col, similarity(F.col(query_col), F.col(cand_text)))
+    best = scored.groupBy(query_col).agg(
+        F.max_by(F.struct(cand_key, *cand_payload, score_col),
+                 F.struct(F.col(score_col), -F.col(cand_key))).alias("_b")
+    )
+    best = best.select(query_col, *[F.col(f"_b.{x}").alias(x) for x in cand_payload + [score_col]])
+    return ids.join(best, query_col, "inner")

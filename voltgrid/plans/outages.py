@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from voltgrid import feeds as fd
 from voltgrid.functions import map_values, minutes_between, normalize_name, parse_report_ts
 from voltgrid.operators.broadcast import checked_broadcast
-from voltgrid.operators.fuzzy import best_match
+from voltgrid.operators.fuzzy import best_match, blocked_best_match
 from voltgrid.plans.output import RunOutput
 from voltgrid.session import materialize
 from voltgrid.sources.tables import read_table
@@ -229,3 +229,27 @@ def run_regional_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = out.write(substation_region_mapping(ids, f["candidates"]), "mapping")
     merged = out.write(outages_with_region(clean, mapping), "outages_with_region")
     return out.write(daily_outages(outage_days(merged)).orderBy("Date", "RegionID"), "daily_outages")
+
+
+def blocked_substation_mapping(ids: DataFrame, candidates: DataFrame, n: int = 3) -> DataFrame:
+    """Substation ids matched only against candidates sharing a name trigram.
+
+    For gazetteers too large to compare in full; ids sharing no trigram with
+    any candidate get no row.
+    """
+    queries = ids.select("SUBSTATIONID", normalize_name("SUBSTATIONID").alias("_q"))
+    matched = blocked_best_match(
+        queries, "_q", candidates, cand_text="clean_name", cand_key="feature_id",
+        cand_payload=["name", "state", "RegionID"], n=n, score_col="MatchScore",
+    )
+    return matched.select(
+        "SUBSTATIONID", F.col("name").alias("Matched_Station_Name"), F.col("state").alias("State"),
+        "RegionID", "MatchScore",
+    )
+
+
+def run_blocked_substation_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region mapping by trigram-blocked matching (written)."""
+    out = RunOutput(spark, "blocked_substation_match")
+    f = regional_outage_frames(spark, data_dir)
+    return out.write(blocked_substation_mapping(f["ids"], f["candidates"]), "mapping")
