@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltgrid.operators.broadcast import checked_broadcast
+from voltgrid.session import ship_package
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 
@@ -194,6 +195,7 @@ def welch_ttest(df: DataFrame, flag: str, measures: Sequence[str]) -> DataFrame:
     t, df and p_value are NULL when a group has fewer than two values or both
     variances are 0.
     """
+    ship_package(df.sparkSession)
     parts = []
     g0 = ~F.coalesce(F.col(flag), F.lit(False))
     g1 = F.coalesce(F.col(flag), F.lit(False))
