@@ -13,43 +13,78 @@ import bisect
 import functools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from voltgrid.llm.textbatches import text_slices
 from voltgrid.session import ship_package
 
 WINDOW = 4096
 OPEN_WINDOWS = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _ID_BYTES = 4
+_SIGNS = ".,;:!?*#%&$|"
 _EMIT_BYTES = 8 << 20
 
 
 class CachedTokenizer:
     """Token ids as little-endian 32-bit integers, tokenising each distinct word once.
 
-    Only for tokenizers that drop white space and never let a token span it;
-    then a text's ids are those of its blank-separated parts in a row.  The
-    cache holds at most ``CACHED_WORDS`` parts and starts anew when full.
+    Only for tokenizers that ignore case, drop white space and keep letters
+    apart from signs; then a text's ids are those of its words in a row, and
+    the ids of a word with signs behind it are those of the two parts.  The
+    cache holds about ``CACHED_WORDS`` words and starts anew when full.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {}
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = b"".join(i.to_bytes(_ID_BYTES, "little") for i in found.ids)
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        self._learn(words.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+
+    def _learn(self, words: set[str]) -> None:
+        plain, other, compound = set(), set(), []
+        for word in words:
+            core, signs, letters = self._parts(word)
+            (plain if letters else other).add(core)
+            if signs or core != word:
+                other.add(signs)
+                compound.append((word, core, signs))
+        self._learn_letters(list(plain.difference(self.known)))
+        for word in other.difference(self.known):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self.known[word] = np.array(ids, "<u4").tobytes()
+        for word, core, signs in compound:
+            self.known[word] = self.known[core] + self.known[signs]
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str, bool]:
+        """Letters, the signs behind them, and True; or the word as it is, nothing, and False."""
+        core = word.rstrip(_SIGNS)
+        lower = core.lower()
+        if not lower.isalpha():
+            return word, "", False
+        return lower if core.isascii() else core, word[len(core):], True
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Tokenise many words of letters in one call; each is one unit to the tokenizer."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = np.searchsorted(np.array(found.word_ids), np.arange(len(words)), side="right") * _ID_BYTES
+        start = 0
+        for word, end in zip(words, ends.tolist()):
+            self.known[word] = ids[start:end]
+            start = end
 
 
 @functools.lru_cache(maxsize=1)
@@ -156,11 +191,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: st
 
         for batch in batches:
             id_arrow = batch.schema.field(0).type
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode(text.as_py() or "") + end
-                windows.add((doc_id, len(ids) // _ID_BYTES), ids)
-                if len(windows.closed) * window * _ID_BYTES > _EMIT_BYTES:
-                    yield emit()
+            for first, stop, _, _ in text_slices(batch.column(1)):
+                part = batch.slice(first, stop - first)
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):
+                    windows.add((doc_id, len(ids) // _ID_BYTES + 1), ids + end)
+                    if len(windows.closed) * window * _ID_BYTES > _EMIT_BYTES:
+                        yield emit()
         windows.merge()
         if windows.closed:
             yield emit()
