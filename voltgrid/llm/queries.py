@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm import language_id, packing, sharding, vector_search
+from voltgrid.llm import language_id, near_duplicates, packing, sharding, vector_search
 from voltgrid.session import materialize, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -58,3 +58,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     vectors = spark.read.parquet(table_path(sf_dir, "embeddings"))
     return vector_search.top_inner_products(vectors, F.col("id") % 50 == 0, NEIGHBOURS)
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    return near_duplicates.near_duplicates(spark.read.parquet(table_path(sf_dir, "documents")))
