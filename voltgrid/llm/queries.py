@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm import language_id, near_duplicates, packing, sharding, vector_search
+from voltgrid.llm import language_id, near_duplicates, packing, quality, sharding, vector_search
 from voltgrid.session import materialize, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +63,9 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     return near_duplicates.near_duplicates(spark.read.parquet(table_path(sf_dir, "documents")))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good, and whether it passes."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    return quality.judge(spark.read.parquet(table_path(sf_dir, "documents")), labels.filter("quality = 1"))
