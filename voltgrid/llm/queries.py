@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm import language_id, near_duplicates, packing, quality, sharding, vector_search
+from voltgrid.llm import language_id, near_duplicates, packing, quality, repeated_passages, sharding, vector_search
 from voltgrid.session import materialize, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +69,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good, and whether it passes."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return quality.judge(spark.read.parquet(table_path(sf_dir, "documents")), labels.filter("quality = 1"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes seen earlier are gone."""
+    cut = repeated_passages.cut_repeated_passages(spark.read.parquet(table_path(sf_dir, "documents")))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
