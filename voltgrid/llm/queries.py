@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm import language_id, near_duplicates, packing, quality, repeated_passages, sharding, vector_search
+from voltgrid.llm import language_id, near_duplicates, packing, quality, repeated_passages, sharding, suffix_tree_lm, vector_search
 from voltgrid.session import materialize, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -77,3 +77,12 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document by a suffix tree that never saw a seventh of them."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    tree, counts = suffix_tree_lm.train(docs.filter(~held_out("doc_id", 7)))
+    scored = suffix_tree_lm.score(docs, tree, counts)
+    return scored.select("doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
