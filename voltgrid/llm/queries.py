@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm import language_id, near_duplicates, packing, quality, repeated_passages, sharding, suffix_tree_lm, vector_search
+from voltgrid.llm import language_id, near_duplicates, packing, piece_sampling, quality, repeated_passages, sharding, suffix_tree_lm, vector_search
 from voltgrid.session import materialize, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SHARDS = 40
 NEIGHBOURS = 5
@@ -86,3 +87,11 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = suffix_tree_lm.score(docs, tree, counts)
     return scored.select("doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
                          F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and a checksum of the text that its pieces decode to."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    model = tokenizer_file(PIECE_TOKENIZER)
+    decoded = piece_sampling.decode_pieces(piece_sampling.sample_pieces(docs, model), model)
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -113,14 +113,14 @@ def _later(places: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                          trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
+                          trigger_bytes: int = TRIGGER_BYTES, whole_characters: bool = False) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts earlier.
 
     Earlier is a smaller id, or a smaller place in the same text; matches never
     cross documents and are judged on the texts as they came.  Returns
     ``id_col``, ``n_bytes``, ``removed`` (the maximal removed runs, as start and
-    stop) and ``kept`` (the remaining bytes, which can begin or end within a
-    character).  Ids are integers.  Null texts are empty; texts under
+    stop) and ``kept`` (the remaining bytes).  A run can begin or end within a
+    character; with ``whole_characters`` such a character stays.  Ids are integers.  Null texts are empty; texts under
     ``length`` bytes stay whole.  Rows without an id stay whole and are no
     one's earlier copy.  Rows that repeat an id count as one document: equal
     texts both stay, different ones lose each other's runs too.
@@ -149,6 +149,9 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     np.add.at(change, np.minimum(starts.values.to_numpy(), len(raw)), 1)
                     np.add.at(change, np.minimum(stops.values.to_numpy(), len(raw)), -1)
                 gone = np.cumsum(change[:-1]) > 0
+                if whole_characters and len(raw):
+                    begins = (np.frombuffer(raw, np.uint8) & 0xC0) != 0x80
+                    gone = np.logical_and.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
                 sizes.append(len(raw))
                 removed.append([{"start": a, "stop": b} for a, b in edges.reshape(-1, 2).tolist()])
