@@ -100,13 +100,14 @@ def tokens(data: np.ndarray, offsets: np.ndarray, contexts: int = 0) -> tuple[np
     return seq, first, [np.where(place >= back, np.roll(seq, back), np.uint64(0)) for back in range(1, contexts + 1)]
 
 
-def _counted(docs: DataFrame, text_col: str, depth: int, tree: SuffixTree | None = None) -> DataFrame:
+def _counted(docs: DataFrame, text_col: str, depth: int, frequent: HashTable | None = None, totals: HashTable | None = None) -> DataFrame:
     """How often each run of ``depth`` + 1 words occurs: w0 (the last) up to w<depth>, and n.
 
-    With a tree, only runs of frequent words that follow a counted run.
+    Beyond single words, only runs that can be frequent: their last word must
+    be, and so must both shorter runs of ``depth`` words, listed in ``totals``.
     """
     names = [f"w{i}" for i in range(depth + 1)]
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, totals))
 
     def summed(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
         columns = [np.concatenate(p) for p in zip(*parts)]
@@ -120,11 +121,11 @@ def _counted(docs: DataFrame, text_col: str, depth: int, tree: SuffixTree | None
             for _, _, data, offsets in text_slices(batch.column(0)):
                 seq, _, history = tokens(data, offsets, depth)
                 if depth:
-                    frequent = shared.value.frequent
-                    often = frequent.get(seq.view(np.int64), 0) > 0
-                    use = often.copy()
-                    for back, word in enumerate(history, 1):
-                        use &= (word != 0) & np.where(np.arange(len(seq)) >= back, np.roll(often, back), False)
+                    words, runs = shared.value
+                    often = lambda run: runs.get(context_keys(run)[-1].view(np.int64), 0) > 0
+                    use = (words.get(seq.view(np.int64), 0) > 0) & (history[-1] != 0) & often(history)
+                    if depth > 1:
+                        use &= (seq == _END) | often([seq, *history[:-1]])
                     seq, history = seq[use], [word[use] for word in history]
                 parts.append([seq, *history])
                 size += len(seq)
@@ -180,7 +181,7 @@ def train(docs: DataFrame, text_col: str = "text", longest: int = LONGEST_CONTEX
     inner = word != _END
     totals = HashTable(context_keys([word])[0][inner].view(np.int64) if len(word) else words, frequent["n"].to_numpy()[inner])
     for depth in range(1, longest + 1):
-        runs = _counted(docs, text_col, depth, tree).filter(F.col("n") >= least).toPandas()
+        runs = _counted(docs, text_col, depth, tree.frequent, totals).filter(F.col("n") >= least).toPandas()
         totals = _grow(tree, runs, totals, least)
     return tree, counts
 
