@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+
+def collected(df: DataFrame) -> list[np.ndarray]:
+    """The columns of a table of proven size, brought to the driver as numpy arrays."""
+    return [column.to_numpy() for column in df.toArrow().columns]
 
 
 class HashTable:

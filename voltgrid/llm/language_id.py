@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltgrid.llm.hashtables import collected
 from voltgrid.session import ship_package
 
 BUCKETS = 1 << 16
@@ -101,16 +102,16 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     labelled = docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     labelled = labelled.select(_letters(text_col).alias("letters"), F.col(lang_col).alias("label"))
     counts = (labelled.mapInArrow(count, "lang string, bucket long, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counts["lang"].unique())
+              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
+    langs, buckets, times = collected(counts)
+    languages, column = np.unique(langs.astype(str), return_inverse=True)
     table = np.zeros((BUCKETS, len(languages)))
-    column = {lang: i for i, lang in enumerate(languages)}
-    table[counts["bucket"], counts["lang"].map(column).astype(int) if len(counts) else []] = counts["n"]
+    table[buckets, column] = times
     table[0] = 0
     totals = table.sum(axis=0)
     weights = np.log((table + _SMOOTHING) / (totals + _SMOOTHING * BUCKETS))
     weights[0] = 0
-    return LanguageModel(languages, weights.astype(np.float32), np.log((totals + 1) / (totals + 1).sum()))
+    return LanguageModel(languages.tolist(), weights.astype(np.float32), np.log((totals + 1) / (totals + 1).sum()))
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

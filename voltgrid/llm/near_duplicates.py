@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -147,22 +146,22 @@ def _verified(members: DataFrame, threshold: float) -> DataFrame:
              .withColumn("bundle", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group_id"), F.lit(bundles))).otherwise(-F.col("group_id") - 1))
              .withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with")))
 
-    def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, group in rows.groupby("group_id", sort=False):
-            group = group.sort_values("id")
-            ids, own = group["id"].to_numpy(), group["own"].to_numpy()
-            low, high = group["low"].iloc[0], group["high"].iloc[0]
-            everyone = np.arange(len(ids))
-            links = linked(group["text"].tolist(), everyone, everyone, threshold)
+    def verify(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("group_id", "ascending"), ("id", "ascending")])
+        group_ids, ids, own, low, high = (rows[c].to_numpy() for c in ("group_id", "id", "own", "low", "high"))
+        counts, others = np.zeros(len(rows), np.int64), ids.copy()
+        edges = np.flatnonzero(np.diff(group_ids, prepend=np.nan, append=np.nan))
+        for start, stop in zip(edges[:-1], edges[1:]):
+            part, everyone = slice(start, stop), np.arange(stop - start)
+            links = linked(rows["text"].slice(start, stop - start).to_pylist(), everyone, everyone, threshold)
             np.fill_diagonal(links, False)
-            if low != high:
-                links &= own[:, None] != own[None, :]
-            found.append(pd.DataFrame({"id": ids, "links": links.sum(axis=1), "other": ids[_connect(links)]}))
-        return pd.concat(found)
+            if low[start] != high[start]:
+                links &= own[part][:, None] != own[part][None, :]
+            counts[part], others[part] = links.sum(axis=1), ids[part][_connect(links)]
+        return pa.table({"id": ids, "links": counts, "other": others})
 
     return (dealt.select("group_id", "id", "text", "own", "low", "high", "bundle")
-            .groupBy("bundle", "low", "high").applyInPandas(verify, "id long, links long, other long"))
+            .groupBy("bundle", "low", "high").applyInArrow(verify, "id long, links long, other long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:

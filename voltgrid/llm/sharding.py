@@ -41,14 +41,13 @@ def _pass(placed: DataFrame, shards: int, quota: float, turn: int) -> DataFrame:
     every = placed.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
     room = (every.join(F.broadcast(load), "shard", "left")
             .select(F.col("shard").alias("wish"), (F.lit(quota) - F.coalesce("load", F.lit(0))).alias("room")))
-    votes = placed.filter("link is not null").groupBy("link", "shard").agg(F.count("*").alias("votes"))
+    votes = (placed.filter("link is not null").groupBy("link", "shard").agg(F.count("*").alias("votes"))
+             .select("link", "shard", F.struct("votes", F.xxhash64("link", "shard").alias("tie")).alias("votes")))
     open_votes = votes.join(F.broadcast(room), votes["shard"] == room["wish"]).filter(F.col("room") >= 1)
-    wishes = open_votes.groupBy("link").agg(
-        F.max(F.struct("votes", (-F.col("shard")).alias("order"))).alias("best")).select(
-            "link", (-F.col("best.order")).alias("wish"), F.col("best.votes").alias("there"))
+    wishes = open_votes.groupBy("link").agg(F.max(F.struct("votes", "wish")).alias("best")).select("link", "best.wish", F.col("best.votes").alias("there"))
     own = votes.select("link", "shard", F.col("votes").alias("here"))
-    members = votes.groupBy("link").agg(F.sum("votes").alias("members"))
-    linked = (own.join(wishes, "link").filter("wish != shard and (there > here or (there = here and wish < shard))")
+    members = votes.groupBy("link").agg(F.sum("votes.votes").alias("members"))
+    linked = (own.join(wishes, "link").filter("there > here")
               .join(members, "link").select("link", "shard", "wish", "members"))
     asked = (placed.join(linked, ["link", "shard"])
              .withColumn("part", F.pmod(F.when(F.col("members") > quota / 8, F.xxhash64("key"))

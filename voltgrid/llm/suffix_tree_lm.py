@@ -15,12 +15,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltgrid.llm.hashtables import HashTable
+from voltgrid.llm.hashtables import HashTable, collected
 from voltgrid.llm.textbatches import mix, text_slices, word_hashes
 from voltgrid.session import materialize, ship_package
 
@@ -139,28 +138,22 @@ def _counted(docs: DataFrame, text_col: str, depth: int, frequent: HashTable | N
     return docs.select(text_col).mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def _grow(tree: SuffixTree, runs: pd.DataFrame, totals: HashTable, least: float) -> HashTable:
+def _grow(tree: SuffixTree, columns: list[np.ndarray], n: np.ndarray, totals: HashTable) -> HashTable:
     """Add the contexts of one more word that pass the divergence test; returns the totals for the next depth."""
-    depth = len(tree.contexts) + 1
-    columns = [runs[f"w{i}"].to_numpy(np.int64).view(np.uint64) for i in range(depth + 1)]
     word, history = columns[0], columns[1:]
-    key = context_keys(history)[-1] if len(word) else np.zeros(0, np.uint64)
-    n = runs["n"].to_numpy(float)
-    log, open_ = tree.known_part(history[:-1], word) if depth > 1 else (np.zeros(len(word)), np.ones(len(word), bool))
+    key = context_keys(history)[-1]
+    log, open_ = tree.known_part(history[:-1], word) if len(history) > 1 else (np.zeros(len(word)), np.ones(len(word), bool))
     shorter = np.exp(log) * np.where(open_, tree.root(tree.frequent.get(word.view(np.int64), 0)), 1)
-    table = pd.DataFrame({"key": key.view(np.int64), "entry": entry_key(key, word), "n": n, "shorter": shorter,
-                          "total": totals.get(key.view(np.int64), 0)})
-    table = table[table["total"] >= least]
-    table["p"] = (table["n"] - _DISCOUNT) / table["total"]
-    table["gain"] = table["n"] * np.log(table["p"] / table["shorter"])
-    sums = table.groupby("key")[["p", "shorter", "gain", "total", "n"]].agg({"p": "sum", "shorter": "sum", "gain": "sum", "total": "first", "n": "sum"})
-    left = np.maximum(1 - sums["p"], 1e-9) / np.maximum(1 - sums["shorter"], 1e-9)
-    gain = sums["gain"] + (sums["total"] - sums["n"]) * np.log(left)
-    kept = left[gain >= LEAST_GAIN]
-    table = table[table["key"].isin(kept.index)]
-    tree.contexts.append(HashTable(kept.index.to_numpy(np.int64), kept.to_numpy()))
-    tree.entries.append(HashTable(table["entry"].to_numpy(np.int64), table["p"].to_numpy()))
-    following = context_keys([word, *history])[-1] if len(word) else key
+    total = totals.get(key.view(np.int64), 0).astype(float)
+    p = (n - _DISCOUNT) / total
+    contexts, first, of = np.unique(key.view(np.int64), return_index=True, return_inverse=True)
+    summed = lambda x: np.bincount(of, x, len(contexts))
+    left = np.maximum(1 - summed(p), 1e-9) / np.maximum(1 - summed(shorter), 1e-9)
+    gain = summed(n * np.log(p / shorter)) + (total[first] - summed(n)) * np.log(left)
+    kept = gain >= LEAST_GAIN
+    tree.contexts.append(HashTable(contexts[kept], left[kept]))
+    tree.entries.append(HashTable(entry_key(key, word)[kept[of]], p[kept[of]]))
+    following = context_keys([word, *history])[-1]
     keep = word != _END
     return HashTable(following[keep].view(np.int64), n[keep])
 
@@ -174,15 +167,14 @@ def train(docs: DataFrame, text_col: str = "text", longest: int = LONGEST_CONTEX
     sums = counts.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
     total, kinds, once, twice = (x or 0 for x in sums)
     least = max(2.0, least_share * total)
-    frequent = counts.filter(F.col("n") >= least).toPandas()
-    words = frequent["w0"].to_numpy(np.int64)
-    tree = SuffixTree(total, kinds, min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5, HashTable(words, frequent["n"].to_numpy()))
+    words, times = collected(counts.filter(F.col("n") >= least))
+    tree = SuffixTree(total, kinds, min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5, HashTable(words, times))
     word = words.view(np.uint64)
     inner = word != _END
-    totals = HashTable(context_keys([word])[0][inner].view(np.int64) if len(word) else words, frequent["n"].to_numpy()[inner])
+    totals = HashTable(context_keys([word])[0][inner].view(np.int64), times[inner])
     for depth in range(1, longest + 1):
-        runs = _counted(docs, text_col, depth, tree.frequent, totals).filter(F.col("n") >= least).toPandas()
-        totals = _grow(tree, runs, totals, least)
+        *runs, n = collected(_counted(docs, text_col, depth, tree.frequent, totals).filter(F.col("n") >= least))
+        totals = _grow(tree, [run.view(np.uint64) for run in runs], n.astype(float), totals)
     return tree, counts
 
 

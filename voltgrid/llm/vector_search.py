@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,18 +137,18 @@ def top_inner_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_
     schema = "query_id long, vec_id long, score long"
     everywhere = lambda df, name, n: df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
 
-    def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
+    def search(asked: pa.Table, there: pa.Table) -> pa.Table:
+        matrix = lambda table: table["v"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
         if not len(asked) or not len(there):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        ids, query_ids = there["id"].to_numpy(np.int64), asked["id"].to_numpy(np.int64)
-        q, p, score = search_shard(np.stack(there["v"]).astype(np.int64), ids, np.stack(asked["v"]).astype(np.int64),
-                                   query_ids, asked["least"].to_numpy(np.float64), k)
-        return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[p], "score": score})
+            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
+        ids, query_ids = there["id"].to_numpy(), asked["id"].to_numpy()
+        q, p, score = search_shard(matrix(there), ids, matrix(asked), query_ids, asked["least"].to_numpy(), k)
+        return pa.table({"query_id": query_ids[q], "vec_id": ids[p], "score": score})
 
     def searched(asked: DataFrame, there: DataFrame) -> DataFrame:
         keys = ["dims", "shard", "block"]
         there = there.toDF(*there.columns)  # fresh column ids: both sides stem from one table
-        return asked.groupBy(*keys).cogroup(there.groupBy(*keys)).applyInPandas(search, schema)
+        return asked.groupBy(*keys).cogroup(there.groupBy(*keys)).applyInArrow(search, schema)
 
     home = F.pmod(F.col("block"), F.lit(shards)).cast("int")
     first = materialize(searched(
