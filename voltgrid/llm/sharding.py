@@ -2,7 +2,7 @@
 
 Documents that share a link are neighbours.  In each pass every document with
 links asks for the shard where most of its neighbours are, and a shard admits
-as many as its quota, a little above an even share, has room for.  Afterwards
+as many as its quota, twice an even share, has room for.  Afterwards
 the shards are levelled to sizes that differ by one row at most, by moving
 documents without links first.
 Only ids and shard numbers are joined and shuffled, never texts.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voltgrid.session import materialize
 
 PASSES = 4
-SLACK = 0.25
+SLACK = 1.0
 QUEUE_PARTS = 256
 SLOT_PARTS = 64
 
