@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 # A field is either a double-quoted run (with "" as an escaped quote) or any
 # run without a comma; every field is followed by a comma once one is
-# appended to the line, so no match is ever empty.
-_CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
-_QUOTED = r'^"(.*)"$'
+# appended to the line, so no match is ever empty.  Possessive runs keep the
+# matcher from recursing, so a field can be of any length.
+_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
+_QUOTED = r'(?s)^"(.*)"$'
+_TYPE_SUFFIX = r"[dDfF]\s*$"
 _REPORT_TS = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
@@ -26,7 +28,7 @@ def _col(c) -> Column:
 
 def strip_cr(line) -> Column:
     """Drop one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def csv_fields(line) -> Column:
@@ -61,7 +63,9 @@ def parse_report_ts(text, max_year: int = 2262) -> Column:
 def to_double(text) -> Column:
     """Numeric text to double; empty or non-numeric text and NaN give NULL."""
     v = F.expr("try_cast(NULL AS double)") if text is None else _col(text).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    if text is None:
+        return v
+    return F.when(~F.isnan(v) & ~_col(text).rlike(_TYPE_SUFFIX), v)
 
 
 def minutes_between(start, end) -> Column:

@@ -12,27 +12,27 @@ R, P and the score are rounded to integers, halves to even; an empty string
 scores 0.  Each id takes its highest-scoring candidate, ties going to the
 smallest candidate key.
 
-Scoring runs in ``mapInPandas`` over the partitions of the (distinct) ids.
-The candidate list is shipped to the tasks as a broadcast after a row-count
-check, and each task scores a batch of ids against every candidate with a
-bit-parallel LCS in numpy (one machine word per string, Hyyrö's recurrence),
-so no (id, candidate) pair is ever materialised as a row.
+Ids and candidates are dealt into blocks of bounded size, and each pair of
+blocks is one group of a Spark cogroup.  A group is scored with a bit-parallel
+LCS in numpy (one machine word per string, Hyyrö's recurrence) and returns the
+best candidate of each id, so memory is bounded for lists of any length and no
+(id, candidate) pair that loses ever becomes a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltgrid.session import ship_package
 
-# Largest candidate list that is shipped whole to every task.
-MAX_BROADCAST_CANDIDATES = 500_000
+# Ids and candidates of one group.
+ID_BLOCK = 64
+CANDIDATE_BLOCK = 2048
 # Strings longer than one machine word are scored by the plain dynamic program.
 WORD_BITS = 64
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
@@ -213,68 +213,43 @@ def similarity(q: pd.Series, c: pd.Series) -> pd.Series:
 
 def best_match(ids: DataFrame, query_col: str, candidates: DataFrame, cand_text: str,
                cand_key: str, cand_payload: list[str], score_col: str = "score",
-               batch_size: int = 64,
-               max_candidates: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
+               id_block: int = ID_BLOCK, candidate_block: int = CANDIDATE_BLOCK) -> DataFrame:
     """For each row of ``ids``, the best candidate by the similarity score.
 
     ``ids`` rows pass through with the winning candidate's ``cand_payload``
     columns and ``score_col`` added.  Every id gets a candidate (no cut-off)
-    when the candidate list is non-empty.
+    when the candidate list is non-empty, and NULLs otherwise.  The result does
+    not depend on the block sizes.
     """
-    n = candidates.count()
-    if n > max_candidates:
-        raise ValueError(
-            f"{n} candidates exceed the exact matcher's broadcast bound of {max_candidates}; "
-            "use blocked matching for lists this large"
-        )
-    spark = ids.sparkSession
-    ship_package(spark)
-    cand_pdf = candidates.select(cand_key, cand_text, *cand_payload).orderBy(cand_key).toPandas()
-    texts = cand_pdf[cand_text].fillna("").astype(str).tolist()
-    width = max([len(t) for t in texts] + [1])
-    c_codes, c_len = _encode(texts, width)
-    shipped = spark.sparkContext.broadcast({
-        "texts": texts,
-        "codes": c_codes,
-        "len": c_len,
-        "masks": _match_masks(c_codes, c_len),
-        "payload": cand_pdf[cand_payload].reset_index(drop=True),
-    })
-    in_fields = ids.schema.fields
-    payload_fields = [candidates.schema[c] for c in cand_payload]
-    out_schema = T.StructType(
-        list(in_fields)
-        + [T.StructField(f.name, f.dataType, True) for f in payload_fields]
-        + [T.StructField(score_col, T.IntegerType(), True)]
-    )
-
-    def score_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c = shipped.value
-        payload = c["payload"]
-        for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                chunk = pdf.iloc[start:start + batch_size].reset_index(drop=True)
-                out = chunk.copy()
-                if len(c["texts"]) == 0:
-                    for col in cand_payload:
-                        out[col] = None
-                    out[score_col] = None
-                    yield out
-                    continue
-                queries = chunk[query_col].fillna("").astype(str).tolist()
-                w = max([len(q) for q in queries] + [1])
-                q_codes, q_len = _encode(queries, w)
-                scores = _score_encoded(q_codes, q_len, _match_masks(q_codes, q_len), queries,
-                                        c["codes"], c["len"], c["masks"], c["texts"])
-                # Candidates are ordered by key, so argmax's first maximum is the smallest key.
-                pick = scores.argmax(axis=1)
-                chosen = payload.iloc[pick].reset_index(drop=True)
-                for col in cand_payload:
-                    out[col] = chosen[col].values
-                out[score_col] = scores[np.arange(len(pick)), pick].astype("int32")
-                yield out
-
-    return ids.mapInPandas(score_batches, out_schema)
+    ship_package(ids.sparkSession)
+    queries = ids.select(F.coalesce(query_col, F.lit("")).alias("query")).distinct()
+    options = candidates.select(F.col(cand_key).alias("key"), F.coalesce(cand_text, F.lit("")).alias("text"))
+    blocks = lambda df, size: max(1, -(-df.count() // size))
+    id_blocks, candidate_blocks = blocks(queries, id_block), blocks(options, candidate_block)
+    dealt = lambda df, text, own, n, other, m: df.withColumn(own, F.pmod(F.xxhash64(text), F.lit(n)).cast("int")).withColumn(
+        other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+    queries = dealt(queries, "query", "id_block", id_blocks, "candidate_block", candidate_blocks)
+    options = dealt(options, "key", "candidate_block", candidate_blocks, "id_block", id_blocks)
+
+    key_type = candidates.schema[cand_key].dataType
+
+    def score(asked: pa.Table, there: pa.Table) -> pa.Table:
+        there = there.sort_by("key")
+        wanted, texts = asked["query"].to_pylist(), there["text"].to_pylist()
+        # The first maximum has the smallest key.
+        pick = similarity_scores(wanted, texts) if wanted and texts else np.zeros((0, 1))
+        best, wanted = pick.argmax(axis=1), wanted[:len(pick)]
+        return pa.table({"query": pa.array(wanted, pa.string()), "key": there["key"].take(pa.array(best)),
+                         "found": pa.array(pick[np.arange(len(pick)), best].astype(np.int32))})
+
+    keys = ["id_block", "candidate_block"]
+    scored = queries.groupBy(*keys).cogroup(options.groupBy(*keys)).applyInArrow(score, f"query string, key {key_type.simpleString()}, found int")
+    first = Window.partitionBy("query").orderBy(F.desc("found"), "key")
+    best = scored.withColumn("place", F.row_number().over(first)).filter("place = 1").drop("place")
+    payload = candidates.select(F.col(cand_key).alias("key"), *[F.col(c).alias(f"_{c}") for c in cand_payload])
+    best = best.join(payload, "key")
+    joined = ids.join(best, F.coalesce(ids[query_col], F.lit("")) == best["query"], "left")
+    return joined.select(*[ids[c] for c in ids.columns], *[F.col(f"_{c}").alias(c) for c in cand_payload], F.col("found").alias(score_col))
 
 
 def ngrams(col, n: int = 3):
@@ -296,7 +271,7 @@ def blocked_best_match(ids: DataFrame, query_col: str, candidates: DataFrame, ca
     exploded into their distinct n-grams and equi-joined on them (a shuffle
     join, AQE splitting hot n-grams), the distinct (id, candidate) pairs are
     scored in Arrow batches, and the best pair per id wins (ties to the
-    smallest key).  Ids sharing no n-gram with any candidate get no row.
+    smallest key).  Ids sharing no n-gram with any candidate get NULLs.
     """
     ship_package(ids.sparkSession)
     q = ids.select(query_col).distinct().select(query_col, F.explode(ngrams(query_col, n)).alias("_g"))
@@ -308,4 +283,4 @@ def blocked_best_match(ids: DataFrame, query_col: str, candidates: DataFrame, ca
                  F.struct(F.col(score_col), -F.col(cand_key))).alias("_b")
     )
     best = best.select(query_col, *[F.col(f"_b.{x}").alias(x) for x in cand_payload + [score_col]])
-    return ids.join(best, query_col, "inner")
+    return ids.join(best, query_col, "left")

@@ -235,7 +235,7 @@ def blocked_substation_mapping(ids: DataFrame, candidates: DataFrame, n: int = 3
     """Substation ids matched only against candidates sharing a name trigram.
 
     For gazetteers too large to compare in full; ids sharing no trigram with
-    any candidate get no row.
+    any candidate get NULLs.
     """
     queries = ids.select("SUBSTATIONID", normalize_name("SUBSTATIONID").alias("_q"))
     matched = blocked_best_match(

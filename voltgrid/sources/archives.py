@@ -3,14 +3,15 @@
 ``binaryFile`` lists and loads the archives across the cluster; each task
 opens its archives with :mod:`zipfile` inside ``mapInPandas`` and emits the
 report lines of every ``.csv``/``.CSV`` member, so the report parsers can
-run on them unchanged.  An archive that cannot be opened (or a member that
-cannot be read) becomes a reject row instead of failing the job.
+run on them unchanged.  An archive that cannot be opened, or has a member
+that cannot be read, gives one reject row and no lines.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from voltgrid.session import ship_package
 
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, NotImplementedError, RuntimeError)
 _ROW = "archive string, file_name string, line_no int, line string, error string"
 
 
@@ -27,6 +29,7 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             archive = path.rsplit("/", 1)[-1]
+            found = []
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for member in zf.namelist():
@@ -38,9 +41,10 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         lines = text.split("\n")
                         if lines and lines[-1] == "":
                             lines = lines[:-1]
-                        out += [(archive, name, i + 1, s, None) for i, s in enumerate(lines)]
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
-                out.append((archive, None, None, None, f"{type(exc).__name__}: {exc}"))
+                        found += [(archive, name, i + 1, s, None) for i, s in enumerate(lines)]
+            except _UNREADABLE as exc:
+                found = [(archive, None, None, None, f"{type(exc).__name__}: {exc}")]
+            out += found
         yield pd.DataFrame(out, columns=["archive", "file_name", "line_no", "line", "error"])
 
 

@@ -170,24 +170,24 @@ def _field(fields: Column, pos: Column) -> Column:
 
 
 def bind_feed_lines(lines: DataFrame, catalog: DataFrame, feed: Feed,
-                    keep_file: bool = False) -> DataFrame:
+                    keep_file: bool = False, await_headers: bool = False) -> DataFrame:
     """Typed interval rows of one feed, each line bound to its own file's header.
 
     Files the catalog rejects are skipped; a strict feed instead fails the job
-    on a rejected file or on a present but unparseable SETTLEMENTDATE.
+    on a rejected file or on a present but unparseable SETTLEMENTDATE.  With
+    ``await_headers`` a file without a header is only skipped, as its header
+    may still come.
     Rows whose SETTLEMENTDATE does not parse or whose REGIONID is empty drop
     out, which removes banner and footer lines.
     """
     names = ["SETTLEMENTDATE", "REGIONID"] + list(feed.measures)
-    feed_files = catalog.filter(F.col("file_name").contains(f"#{feed.dataset}#") & F.col("header").isNotNull())
+    feed_files = catalog.filter(F.col("file_name").contains(f"#{feed.dataset}#"))
     if feed.strict:
-        bad = feed_files.filter(F.col("reason").isNotNull()).select("file_name", "bad_line_no").limit(1).collect()
+        unreadable_file = F.col("reason").isNotNull() & (F.col("header").isNotNull() | F.lit(not await_headers))
+        bad = feed_files.filter(unreadable_file).select("file_name", "reason", "bad_line_no").limit(1).collect()
         if bad:
-            raise ValueError(
-                f"unreadable {feed.dataset} file {bad[0]['file_name']}: line {bad[0]['bad_line_no']} "
-                "has more fields than the header"
-            )
-    accepted = feed_files.filter(F.col("reason").isNull()).select("file_name", *_positions(F.col("header"), names))
+            raise ValueError(f"unreadable {feed.dataset} file {bad[0]['file_name']}: {bad[0]['reason']}, line {bad[0]['bad_line_no']}")
+    accepted = feed_files.filter(F.col("reason").isNull() & F.col("header").isNotNull()).select("file_name", *_positions(F.col("header"), names))
     data = lines.filter(feed_file_filter(feed.dataset) & (F.col("line_no") > 2)).select(
         "file_name", "line_no", csv_fields("line").alias("fields")
     )

@@ -55,11 +55,11 @@ def daily_schema(feed: Feed) -> T.StructType:
     )
 
 
-def feed_partials(lines: DataFrame, feed: Feed) -> DataFrame:
+def feed_partials(lines: DataFrame, feed: Feed, await_headers: bool = False) -> DataFrame:
     """Partial sums per file of the given lines (rejected files give nothing)."""
     filt = feed_file_filter(feed.dataset)
     catalog = materialize(file_catalog(lines, filt).withColumn("feed", F.lit(feed.dataset)))
-    return partial_sums(bind_feed_lines(lines, catalog, feed, keep_file=True), feed)
+    return partial_sums(bind_feed_lines(lines, catalog, feed, keep_file=True, await_headers=await_headers), feed)
 
 
 def catch_up_snapshot(st: BatchFolders, feed: Feed, pick_latest: bool = False) -> None:
@@ -71,14 +71,11 @@ def catch_up_snapshot(st: BatchFolders, feed: Feed, pick_latest: bool = False) -
     if not pending:
         return
     partials = st.committed_partials("file_name", "latest" if pick_latest else "earliest")
-    touched_batches = st.read("partials", [b for b in st.batches("partials") if b in set(pending)])
-    touched = touched_batches.select(*KEYS).distinct()
-    if pick_latest:
-        # A source re-parsed in a new batch may have lost groups (a file found
-        # bad later); its older groups are touched too.
-        sources = touched_batches.select("file_name").distinct()
-        older = st.read("partials", [b for b in st.batches("partials") if b in set(committed)])
-        touched = touched.unionByName(older.join(sources, "file_name", "left_semi").select(*KEYS)).distinct()
+    # Every group that a source of these batches ever had is touched: a file
+    # found bad later has no partial sums any more, but its older groups change.
+    sources = st.read("commits", pending).select("file_name").distinct()
+    ever = st.read("partials", [b for b in st.batches("partials") if b in set(committed)])
+    touched = ever.join(sources, "file_name", "left_semi").select(*KEYS).distinct()
     recomputed = means_from_partials(partials.join(touched, KEYS, "left_semi"), feed)
     fresh = recomputed if snap is None else snap.join(touched, KEYS, "left_anti").unionByName(recomputed)
     st.write(fresh, "snapshot", f"{pending[-1]}~{BatchFolders.new_batch_id()}")

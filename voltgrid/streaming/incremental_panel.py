@@ -1,8 +1,8 @@
 """Incremental daily regional panel: upsert only the rows whose inputs changed.
 
 Each run builds the five daily input tables, joins them into the full panel
-and compares every (Date, RegionID) row with the current snapshot by a hash
-of all its values.  Rows that are new, changed or gone are the only ones
+and compares every (Date, RegionID) row with the current snapshot, value by
+value.  Rows that are new, changed or gone are the only ones
 replaced; every other row is carried over unchanged.  The new snapshot goes
 to a new batch folder and becomes current only once complete, so a stopped
 run leaves the previous snapshot in place and the next run redoes the diff.
@@ -20,27 +20,26 @@ from voltgrid.session import checkpoint_dir, materialize, new_run_dir
 from voltgrid.streaming.state import BatchFolders
 
 
-def _row_hash(df: DataFrame) -> DataFrame:
-    values = [c for c in df.columns if c not in pn.KEYS]
-    return df.withColumn("_h", F.xxhash64(*[F.col(c) for c in values]))
+def changed_keys(fresh: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Keys whose row is new, gone or differs in any column; two NULLs are equal."""
+    row = lambda df, name: df.select(*pn.KEYS, F.struct(*[F.col(c) for c in fresh.columns if c not in pn.KEYS]).alias(name))
+    both = row(fresh, "_new").join(row(snapshot, "_old"), pn.KEYS, "full")
+    return both.filter(~F.col("_new").eqNullSafe(F.col("_old"))).select(*pn.KEYS)
 
 
 def refresh_panel(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """One incremental run; returns the study-period rows of the headline columns."""
     checkpoint_dir(spark)
     st = BatchFolders(spark, state_dir)
-    fresh = materialize(_row_hash(pn.build_panel(**pn.daily_inputs(spark, data_dir))))
+    fresh = materialize(pn.build_panel(**pn.daily_inputs(spark, data_dir)))
     _, snap = st.latest_snapshot()
     if snap is None:
-        st.write(fresh.drop("_h"), "snapshot", BatchFolders.new_batch_id())
+        st.write(fresh, "snapshot", BatchFolders.new_batch_id())
     else:
-        old = _row_hash(snap).select(*pn.KEYS, F.col("_h").alias("_old"))
-        diff = fresh.select(*pn.KEYS, "_h").join(old, pn.KEYS, "full")
-        changed = diff.filter(~F.col("_h").eqNullSafe(F.col("_old"))).select(*pn.KEYS)
-        changed = materialize(changed)
+        changed = materialize(changed_keys(fresh, snap))
         if changed.count() > 0:
             kept = snap.join(changed, pn.KEYS, "left_anti")
-            upserts = fresh.join(changed, pn.KEYS, "left_semi").drop("_h")
+            upserts = fresh.join(changed, pn.KEYS, "left_semi")
             st.write(kept.unionByName(upserts), "snapshot", BatchFolders.new_batch_id())
     _, snap = st.latest_snapshot()
     return pn.returned_columns(pn.in_study(snap))

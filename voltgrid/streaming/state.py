@@ -69,9 +69,9 @@ class BatchFolders:
         df = reader.parquet(*paths)
         return df.withColumn("batch", F.col("batch").cast("string"))
 
-    def write(self, df: DataFrame, kind: str, batch: str) -> str:
+    def write(self, df: DataFrame, kind: str, batch: str, partition_by: list[str] | None = None) -> str:
         path = self.folder(kind, batch)
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
         return path
 
     def processed_sources(self, source_col: str, pick: str = "earliest") -> DataFrame | None:

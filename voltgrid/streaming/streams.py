@@ -48,10 +48,11 @@ def _attempt(batch_id: int) -> str:
 def feed_batch(spark: SparkSession, st: BatchFolders, feed: Feed, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of report lines into the feed's state."""
     if _already_done(st, batch_id):
+        catch_up_snapshot(st, feed, pick_latest=True)
         return
     attempt = _attempt(batch_id)
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(LINE_BUCKETS)).cast("int")
-    st.write(batch.withColumn("bucket", bucket), "lines", attempt)
+    st.write(batch.withColumn("bucket", bucket), "lines", attempt, partition_by=["bucket"])
     touched = materialize(batch.select("file_name").distinct().withColumn("bucket", bucket))
     buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
     stored = st.read("lines", st.batches("lines"))
@@ -61,7 +62,7 @@ def feed_batch(spark: SparkSession, st: BatchFolders, feed: Feed, batch: DataFra
         .dropDuplicates(["file_name", "line_no"])
         .select("file_name", "line_no", "line")
     )
-    st.write(feed_partials(file_lines, feed), "partials", attempt)
+    st.write(feed_partials(file_lines, feed, await_headers=True), "partials", attempt)
     st.write(touched.select("file_name"), "commits", attempt)
     catch_up_snapshot(st, feed, pick_latest=True)
 
@@ -82,6 +83,7 @@ def stream_daily_feed(spark: SparkSession, data_dir: str, feed: Feed, state_dir:
         .start()
     )
     query.awaitTermination()
+    catch_up_snapshot(st, feed, pick_latest=True)
     _, snap = st.latest_snapshot()
     return snap if snap is not None else spark.createDataFrame([], daily_schema(feed))
 
@@ -108,6 +110,7 @@ def outage_batch(spark: SparkSession, st: BatchFolders, candidates: DataFrame, b
                  batch_id: int) -> None:
     """Fold one micro-batch of outage report rows into the daily outage state."""
     if _already_done(st, batch_id):
+        _catch_up_outages(spark, st)
         return
     attempt = _attempt(batch_id)
     clean = materialize(ou.clean_outages(batch))
@@ -115,7 +118,7 @@ def outage_batch(spark: SparkSession, st: BatchFolders, candidates: DataFrame, b
     known = st.read("mapping", st.batches("mapping"))
     new_ids = ids if known is None else ids.join(known.select("SUBSTATIONID"), "SUBSTATIONID", "left_anti")
     new_ids = materialize(new_ids)
-    if new_ids.count() > 0:
+    if known is None or new_ids.count() > 0:
         st.write(ou.substation_region_mapping(new_ids, candidates), "mapping", attempt)
     mapping = st.read("mapping", st.batches("mapping")).dropDuplicates(["SUBSTATIONID"])
     days = ou.outage_days(ou.outages_with_region(clean, mapping))
@@ -163,6 +166,7 @@ def stream_daily_outages(spark: SparkSession, data_dir: str, state_dir: str | No
         .start()
     )
     query.awaitTermination()
+    _catch_up_outages(spark, st)
     _, snap = st.latest_snapshot()
     if snap is None:
         return spark.createDataFrame([], "Date date, RegionID string, OutageCount bigint, TotalDurationMinutes double")
