@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import functools
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,20 +30,28 @@ CACHED_WORDS = 1_000_000
 _ID_BYTES = 4
 _SIGNS = ".,;:!?*#%&$|"
 _EMIT_BYTES = 8 << 20
+_WORDS_A_CALL = 64
 
 
 class CachedTokenizer:
     """Token ids as little-endian 32-bit integers, tokenising each distinct word once.
 
-    Only for tokenizers that ignore case, drop white space and keep letters
-    apart from signs; then a text's ids are those of its words in a row, and
-    the ids of a word with signs behind it are those of the two parts.  The
-    cache holds about ``CACHED_WORDS`` words and starts anew when full.
+    Only for tokenizers that ignore case, drop white space, keep letters apart
+    from signs and mark the last token of a word with a suffix; then a text's
+    ids are those of its words in a row, and the ids of a word with signs
+    behind it are those of the two parts.  The cache holds about
+    ``CACHED_WORDS`` words and starts anew when full.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        suffix = self.tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the tokenizer does not mark where words end")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -72,17 +81,18 @@ class CachedTokenizer:
         """Letters, the signs behind them, and True; or the word as it is, nothing, and False."""
         core = word.rstrip(_SIGNS)
         lower = core.lower()
-        if not lower.isalpha():
+        if not lower.isalpha() or not unicodedata.is_normalized("NFC", lower):
             return word, "", False
         return lower if core.isascii() else core, word[len(core):], True
 
     def _learn_letters(self, words: list[str]) -> None:
-        """Tokenise many words of letters in one call; each is one unit to the tokenizer."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = np.searchsorted(np.array(found.word_ids), np.arange(len(words)), side="right") * _ID_BYTES
-        start = 0
-        for word, end in zip(words, ends.tolist()):
+        """Tokenise words of letters, many in a call; each is one unit to the tokenizer."""
+        groups = [" ".join(words[n:n + _WORDS_A_CALL]) for n in range(0, len(words), _WORDS_A_CALL)]
+        found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(group.ids, "<u4") for group in found)])
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * _ID_BYTES
+        ids, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
             self.known[word] = ids[start:end]
             start = end
 
