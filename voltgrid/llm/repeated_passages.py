@@ -11,6 +11,9 @@ the documents the parse:
   from end to end.
 * Different phrases with one trigger can still share windows.  Only for their
   first occurrences are the suffixes compared, to a depth of ``length`` bytes.
+  Eight neighbouring suffixes are compared at once: by the bytes that all of
+  them hold, which rules most out, and by all their bytes, which settles whole
+  copies.  What is left is compared one by one.
 
 The order of suffixes matters only as far as it tells equal ones from others,
 so Spark groups them by hash (trigger and suffix, 128 bits) instead of sorting
@@ -32,10 +35,11 @@ from voltgrid.session import materialize, ship_package
 
 LENGTH = 100
 TRIGGER_BYTES = 40
+_BLOCK = 8
 
 
 def parse(data: np.ndarray, offsets: np.ndarray, length: int, trigger_bytes: int) -> dict[str, np.ndarray]:
-    """The phrases of some texts: row, start in the row, number of windows, trigger hash and phrase hash."""
+    """The phrases of some texts: row, start in the row, number of windows, bytes ahead of the trigger, both hashes."""
     sums = prefix_sums(data)
     inside = np.zeros(len(data) + 1, np.int32)
     last = offsets[1:] - length + 1
@@ -44,7 +48,7 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int, trigger_bytes: int
     np.add.at(inside, last[long_enough], -1)
     window = np.flatnonzero(np.cumsum(inside[:-1]) > 0)
     if not len(window):
-        return {name: np.zeros(0, np.int64) for name in ("row", "start", "windows", "trigger", "phrase")}
+        return {name: np.zeros(0, np.int64) for name in ("row", "start", "windows", "ahead", "trigger", "phrase")}
     at = np.arange(len(data) - trigger_bytes + 1)
     grams = span_hashes(sums, at, at + trigger_bytes)
     low = np.uint64((1 << len(data).bit_length()) - 1)
@@ -61,7 +65,7 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int, trigger_bytes: int
     start, trigger = window[first], chosen[first]
     row = np.searchsorted(offsets, start, side="right") - 1
     shape = mix(((trigger - start) * length + windows).astype(np.uint64))
-    return {"row": row, "start": start - offsets[row], "windows": windows, "trigger": grams[trigger].view(np.int64),
+    return {"row": row, "start": start - offsets[row], "windows": windows, "ahead": trigger - start, "trigger": grams[trigger].view(np.int64),
             "phrase": (span_hashes(sums, start, start + windows - 1 + length) ^ shape).view(np.int64)}
 
 
@@ -73,43 +77,78 @@ def _phrases(texts: DataFrame, length: int, trigger_bytes: int) -> DataFrame:
                 found = parse(data, offsets, length, trigger_bytes)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found["trigger"]), pa.array(found["phrase"]), pa.array(ids[row + found["row"]]),
-                     pa.array(found["start"].astype(np.int32)), pa.array(found["windows"].astype(np.int32))],
-                    names=["trigger", "phrase", "id", "start", "windows"])
+                     *(pa.array(found[name].astype(np.int32)) for name in ("start", "windows", "ahead"))],
+                    names=["trigger", "phrase", "id", "start", "windows", "ahead"])
 
-    return texts.mapInArrow(find, "trigger long, phrase long, id long, start int, windows int")
+    return texts.mapInArrow(find, "trigger long, phrase long, id long, start int, windows int, ahead int")
 
 
-def _suffixes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Hashes of the windows of the ``wanted`` phrases: (trigger, suffix, id, start)."""
+def _blocks(texts: DataFrame, wanted: DataFrame, length: int, trigger_bytes: int) -> DataFrame:
+    """The windows of the ``wanted`` phrases, up to ``_BLOCK`` neighbours in a row.
+
+    ``core`` is the hash of the bytes that every window of such a block holds,
+    ``block`` that of all its bytes, ``suffixes`` those of its windows in order.
+    Blocks are cut by distance from the trigger, so equal windows lie in blocks of equal core.
+    """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, counts, triggers = (batch.column(n) for n in (2, 3, 4))
-            ids, ends = batch.column(0).to_numpy(), np.append(0, np.cumsum(pa.compute.list_value_length(starts).to_numpy()))
-            start, count, trigger = (x.flatten().to_numpy() for x in (starts, counts, triggers))
+            lists = [batch.column(n) for n in range(2, 6)]
+            ids, ends = batch.column(0).to_numpy(), np.append(0, np.cumsum(pa.compute.list_value_length(lists[0]).to_numpy()))
+            phrases = [x.flatten().to_numpy() for x in lists]
             for row, stop, data, offsets in text_slices(batch.column(1)):
-                part = slice(ends[row], ends[stop])
+                start, windows, ahead, trigger = (x[ends[row]:ends[stop]] for x in phrases)
                 own = np.repeat(np.arange(stop - row), np.diff(ends[row:stop + 1]))
-                n = count[part]
-                step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                place = np.repeat(start[part], n) + step
-                at = np.repeat(offsets[own], n) + place
-                usable = at + length <= np.repeat(offsets[own + 1], n)
+                nearest = ahead - windows + 1
+                phrase, step = _spread(ahead // _BLOCK - nearest // _BLOCK + 1)
+                low = (nearest[phrase] // _BLOCK + step) * _BLOCK
+                high = np.minimum(low + _BLOCK - 1, length - trigger_bytes)
+                farthest = np.minimum(high, ahead[phrase])
+                size = farthest - np.maximum(low, nearest[phrase]) + 1
+                at_trigger = offsets[own[phrase]] + start[phrase] + ahead[phrase]
+                first = at_trigger - farthest
+                fits = first + size - 1 + length <= offsets[own[phrase] + 1]
+                phrase, low, high, size, at_trigger, first = (x[fits] for x in (phrase, low, high, size, at_trigger, first))
+                sums = prefix_sums(data)
+                block, step = _spread(size)
+                windows_at = first[block] + step
+                suffixes = pa.array(span_hashes(sums, windows_at, windows_at + length).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(trigger[part], n)[usable]),
-                     pa.array(span_hashes(prefix_sums(data), at[usable], at[usable] + length).view(np.int64)),
-                     pa.array(np.repeat(ids[row:stop][own], n)[usable]), pa.array(place[usable].astype(np.int32))],
-                    names=["trigger", "suffix", "id", "start"])
+                    [pa.array(trigger[phrase]),
+                     pa.array(span_hashes(sums, at_trigger - low, at_trigger - high + length).view(np.int64)),
+                     pa.array(span_hashes(sums, first, first + size - 1 + length).view(np.int64)),
+                     pa.array(ids[row:stop][own[phrase]]), pa.array((first - offsets[own[phrase]]).astype(np.int32)),
+                     pa.array(size.astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), suffixes)],
+                    names=["trigger", "core", "block", "id", "start", "windows", "suffixes"])
+
+    columns = ["start", "windows", "ahead", "trigger"]
+    lists = wanted.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias("wanted"))
+    return (texts.join(lists, "id").select("id", "text", *(f"wanted.{c}" for c in columns))
+            .mapInArrow(hashes, "trigger long, core long, block long, id long, start int, windows int, suffixes array<long>"))
+
 
-    lists = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "trigger")).alias("wanted"))
-    return (texts.join(lists, "id").select("id", "text", "wanted.start", "wanted.windows", "wanted.trigger")
-            .mapInArrow(hashes, "trigger long, suffix long, id long, start int"))
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index repeated ``counts`` times, and the number of each repetition from 0."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _later(places: DataFrame, keys: list[str]) -> DataFrame:
-    """Every row of ``places`` with ``first``: whether it is the earliest (id, start) of its keys."""
-    firsts = places.groupBy(*keys).agg(F.min(F.struct("id", "start")).alias("earliest"))
-    return places.join(firsts, keys).withColumn("first", F.struct("id", "start") == F.col("earliest")).drop("earliest")
+def _firsts(places: DataFrame, keys: list[str]) -> DataFrame:
+    """The earliest (id, start) of every distinct ``keys``."""
+    return places.groupBy(*keys).agg(F.min(F.struct("id", "start")).alias("earliest"))
+
+
+def _judge(places: DataFrame, group: list[str], item: str) -> DataFrame:
+    """Places that can hold repeats, with ``first``: whether a place is the earliest of its item.
+
+    The earliest place of the only item in a group is left out: nothing else shares its windows.
+    """
+    firsts = _firsts(places, [*group, item])
+    varied = firsts.groupBy(*group).agg((F.count("*") > 1).alias("varied"))
+    return (places.join(firsts.join(varied, group), [*group, item])
+            .withColumn("first", F.struct("id", "start") == F.col("earliest"))
+            .filter("varied or not first").drop("varied", "earliest"))
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
@@ -130,13 +169,18 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     named = texts.filter("id is not null")
     phrases = _phrases(named, length, trigger_bytes)
-    shared = (phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("varied"))
-              .filter("n > 1").select("trigger", "varied"))
+    shared = phrases.groupBy("trigger").count().filter("count > 1").select("trigger")
     repeated = materialize(phrases.join(shared, "trigger"), spark)
-    judged = materialize(_later(repeated, ["trigger", "phrase"]), spark)
-    suffixes = materialize(_suffixes(named, judged.filter("first and varied"), length), spark)
-    runs = (judged.filter("not first").select("id", "start", (F.col("start") + F.col("windows") - 1 + length).alias("stop"))
-            .union(_later(suffixes, ["trigger", "suffix"]).filter("not first").select("id", "start", F.col("start") + length)))
+    judged = materialize(_judge(repeated, ["trigger"], "phrase"), spark)
+    blocks = materialize(_blocks(named, judged.filter("first"), length, trigger_bytes), spark)
+    compared = materialize(_judge(blocks, ["trigger", "core"], "block"), spark)
+    suffixes = compared.filter("first").select("trigger", "id", "start", F.posexplode("suffixes").alias("n", "suffix")).select(
+        "trigger", "suffix", "id", (F.col("start") + F.col("n")).alias("start"))
+    later = suffixes.join(_firsts(suffixes, ["trigger", "suffix"]), ["trigger", "suffix"]).filter(F.struct("id", "start") != F.col("earliest"))
+    stop = F.col("start") + F.col("windows") - 1 + length
+    runs = (judged.filter("not first").select("id", "start", stop.alias("stop"))
+            .union(compared.filter("not first").select("id", "start", stop))
+            .union(later.select("id", "start", F.col("start") + length)))
     by_text = runs.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
