@@ -253,13 +253,13 @@ def best_match(ids: DataFrame, query_col: str, candidates: DataFrame, cand_text:
 
 
 def ngrams(col, n: int = 3):
-    """Distinct character n-grams of a normalised string (the string itself when shorter)."""
+    """Distinct character n-grams of a normalised string; a shorter string has none."""
     c = F.col(col) if isinstance(col, str) else col
     grams = F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(c) - n + 1, F.lit(1))),
         lambda i: F.substring(c, i, n),
     )
-    return F.array_distinct(F.filter(grams, lambda g: g != ""))
+    return F.array_distinct(F.filter(grams, lambda g: F.length(g) == n))
 
 
 def blocked_best_match(ids: DataFrame, query_col: str, candidates: DataFrame, cand_text: str,

@@ -114,6 +114,23 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
+def text_profile(df: DataFrame) -> DataFrame:
+    """count, unique, top and freq of each string column's non-NULL values.
+
+    ``top`` is the most frequent value, ties going to the smallest.  Values are
+    counted before anything is shuffled by column, so no column sits in one task.
+    """
+    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]
+    counted = df.select(F.inline(F.array(*pairs))).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    present = F.col("value").isNotNull()
+    best = F.min(F.when(present, F.struct((-F.col("n")).alias("n"), "value")))
+    return counted.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).cast("long").alias("count"),
+        F.count("value").alias("unique"), best.alias("best"),
+    ).select("column_name", "count", "unique", F.col("best.value").alias("top"), (-F.col("best.n")).alias("freq"))
+
+
 def missingness(df: DataFrame, cols: Sequence[str], period: Column, period_name: str) -> DataFrame:
     """Rows, NULL count and NULL rate of every column per period."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [

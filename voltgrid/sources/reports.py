@@ -170,17 +170,18 @@ def _field(fields: Column, pos: Column) -> Column:
 
 
 def bind_feed_lines(lines: DataFrame, catalog: DataFrame, feed: Feed,
-                    keep_file: bool = False, await_headers: bool = False) -> DataFrame:
+                    keep_file: bool = False, await_headers: bool = False, keep_fields: tuple = ()) -> DataFrame:
     """Typed interval rows of one feed, each line bound to its own file's header.
 
     Files the catalog rejects are skipped; a strict feed instead fails the job
     on a rejected file or on a present but unparseable SETTLEMENTDATE.  With
     ``await_headers`` a file without a header is only skipped, as its header
-    may still come.
+    may still come.  ``keep_fields`` names further columns, which are added as
+    text together with ``line_no``.
     Rows whose SETTLEMENTDATE does not parse or whose REGIONID is empty drop
     out, which removes banner and footer lines.
     """
-    names = ["SETTLEMENTDATE", "REGIONID"] + list(feed.measures)
+    names = ["SETTLEMENTDATE", "REGIONID", *feed.measures, *keep_fields]
     feed_files = catalog.filter(F.col("file_name").contains(f"#{feed.dataset}#"))
     if feed.strict:
         unreadable_file = F.col("reason").isNotNull() & (F.col("header").isNotNull() | F.lit(not await_headers))
@@ -199,6 +200,9 @@ def bind_feed_lines(lines: DataFrame, catalog: DataFrame, feed: Feed,
     cols = [sd.alias("SETTLEMENTDATE"), region.alias("REGIONID")]
     for i, m in enumerate(feed.measures):
         cols.append(to_double(_field(fields, F.col(f"_pos_{i + 2}"))).alias(m))
+    if keep_fields:
+        first = len(names) - len(keep_fields)
+        cols += [F.col("line_no"), *(_field(fields, F.col(f"_pos_{first + i}")).alias(c) for i, c in enumerate(keep_fields))]
     if keep_file:
         cols = [F.col("file_name")] + cols
     if feed.strict:
@@ -213,6 +217,21 @@ def bind_feed_lines(lines: DataFrame, catalog: DataFrame, feed: Feed,
     return typed.filter(F.col("SETTLEMENTDATE").isNotNull() & F.col("REGIONID").isNotNull() & (F.col("REGIONID") != ""))
 
 
+def dropped_interval_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines of accepted files that give no interval row, with the first reason that applies.
+
+    'bad_time' has no readable SETTLEMENTDATE, 'no_region' no REGIONID.  Banner
+    and footer lines (record type ``C``) are not reported.
+    """
+    accepted = catalog.filter(F.col("reason").isNull()).select(
+        "file_name", "feed", *_positions(F.col("header"), ["SETTLEMENTDATE", "REGIONID"]))
+    data = lines.filter(F.col("line_no") > 2).join(accepted, "file_name").withColumn("fields", csv_fields("line"))
+    time, region = (_field(F.col("fields"), F.col(f"_pos_{i}")) for i in range(2))
+    reason = F.when(parse_report_ts(time).isNull(), F.lit("bad_time")).when(F.coalesce(region, F.lit("")) == "", F.lit("no_region"))
+    return data.filter(F.get("fields", F.lit(0)) != "C").select(
+        "file_name", "line_no", "feed", reason.alias("reason"), "line").filter(F.col("reason").isNotNull())
+
+
 def outage_status_codes(lines: DataFrame) -> DataFrame:
     """Codes and descriptions of the outage status report, bound by header name."""
     norm = _normalized_name(F.col("file_name"))
