@@ -169,18 +169,11 @@ def flagged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_flags(study_panel(spark, data_dir))
 
 
-def duration_p75(panel: DataFrame) -> float | None:
-    """Exact study-wide 0.75 quantile of daily outage minutes (one scalar)."""
-    return panel.agg(F.percentile("TotalDurationMinutes", HIGH_DURATION_Q).alias("p")).first()["p"]
-
-
 def with_high_duration(panel: DataFrame) -> DataFrame:
-    p75 = duration_p75(panel)
-    thr = F.lit(p75).cast("double")
-    return panel.withColumns({
-        "duration_p75": thr,
-        "HighDurationDay": F.coalesce(F.col("TotalDurationMinutes") > thr, F.lit(False)),
-    })
+    """The exact study-wide 0.75 quantile of daily outage minutes, and whether a day exceeds it."""
+    p75 = panel.agg(F.percentile("TotalDurationMinutes", HIGH_DURATION_Q)).scalar()
+    return panel.withColumn("duration_p75", p75).withColumn(
+        "HighDurationDay", F.coalesce(F.col("TotalDurationMinutes") > F.col("duration_p75"), F.lit(False)))
 
 
 def with_volatility(panel: DataFrame) -> DataFrame:
