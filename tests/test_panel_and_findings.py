@@ -11,6 +11,7 @@ from voltgrid import feeds as fd
 from voltgrid.operators.stats import text_profile
 from voltgrid.plans import audits, findings, market, outages
 from voltgrid.plans import panel as pn
+from voltgrid.sources.reports import dropped_interval_lines, market_catalog
 
 D1, D2, D3, D4 = dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 3), dt.date(2020, 7, 4)
 DAYS = [  # Date, RegionID, MaxTemp, Rainfall, OutageCount, TotalDurationMinutes, RRP_x, TOTALDEMAND
@@ -173,3 +174,31 @@ def test_reissued_prices_take_the_latest_change(spark):
 def test_text_profile_breaks_ties_and_keeps_empty_columns(spark):
     df = spark.createDataFrame([("b", None, 1), ("a", None, 2), ("", None, 3), ("a", None, 4), ("b", None, 5)], "x string, y string, n int")
     assert by_key(text_profile(df), ["column_name"], "count", "unique", "top", "freq") == {"x": (5, 3, "a", 2), "y": (0, 0, None, None)}
+
+
+def test_status_summary_counts_every_row_and_the_minutes_that_can_be_spread(spark):
+    row = lambda code, end: {"OUTAGEID": "1", "SUBSTATIONID": "A", "OUTAGESTATUSCODE": code, "STARTTIME": "2020/01/02 12:00:00", "ENDTIME": end}
+    clean = outages.clean_outages(outage_rows(spark, row("X", "2020/01/02 13:00:00"), row("X", "2020/01/02 11:30:00"), row("X", None),
+                                              row("x", "2020/01/01 13:00:00"), row(None, "2020/01/03 12:00:00")))
+    codes = spark.createDataFrame([("X", "planned"), ("X", "planned"), ("Y", "other")], "OUTAGESTATUSCODE string, STATUS_DESCRIPTION string")
+    assert by_key(audits.status_summary(clean, codes), ["OUTAGESTATUSCODE"], "STATUS_DESCRIPTION", "OutageRows", "TotalDurationMinutes") == {
+        "X": ("planned", 3, 30.0), "x": (None, 1, 0.0), None: (None, 1, 1440.0)}
+
+
+def test_dropped_lines_are_reported_with_their_reason(spark):
+    good, bad = (f"PUBLIC_ARCHIVE#DISPATCHPRICE#FILE001#20200{n}010000.CSV" for n in (1, 2))
+    header = "I,A,B,1,SETTLEMENTDATE,REGIONID,RRP"
+    lines = spark.createDataFrame(
+        report(good, header, 'D,A,B,1,"2020/01/01 12:00:00",NSW1,1', "D,A,B,1,,,1", 'D,A,B,1,"2020/02/30 12:00:00",NSW1,1',
+               'D,A,B,1,"2020/01/01 12:00:00",,1', "", "C,END,7") + report(bad, header, "D,A,B,1,,NSW1,1,2"),
+        "file_name string, line_no int, line string")
+    found = by_key(dropped_interval_lines(lines, market_catalog(lines)), ["file_name", "line_no"], "feed", "reason")
+    assert found == {(good, n): ("DISPATCHPRICE", reason) for n, reason in ((4, "bad_time"), (5, "bad_time"), (6, "no_region"), (7, "bad_time"))}
+
+
+def test_match_recall_keeps_ids_without_a_shared_trigram(spark):
+    ids = spark.createDataFrame([("KELBRO",), ("KE",)], "SUBSTATIONID string")
+    stations = outages.gazetteer_candidates(spark.createDataFrame(
+        [(1, "Kelbro", "Victoria"), (2, "Ke", "Tasmania")], "feature_id long, name string, state string"))
+    found = by_key(audits.match_recall(ids, stations), ["SUBSTATIONID"], "ExactStation", "BlockedStation", "SameStation", "SameScore")
+    assert found == {"KELBRO": ("Kelbro", "Kelbro", True, True), "KE": ("Ke", None, False, False)}
