@@ -93,5 +93,6 @@ def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and a checksum of the text that its pieces decode to."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     model = tokenizer_file(PIECE_TOKENIZER)
-    decoded = piece_sampling.decode_pieces(piece_sampling.sample_pieces(docs, model), model)
+    encoded = materialize(piece_sampling.sample_pieces(docs, model), spark)
+    decoded = piece_sampling.decode_pieces(encoded, model)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))
