@@ -48,7 +48,7 @@ def run_feed_intervals(spark: SparkSession, data_dir: str, feed: Feed, job: str)
     table sorted by region and time, and the rejected files."""
     out = RunOutput(spark, job)
     lines = read_table(spark, data_dir, "report_lines")
-    catalog = market_catalog(lines)
+    catalog = market_catalog(lines, (feed.dataset,))
     rows = bind_feed_lines(lines, catalog, feed, keep_file=True)
     copies = out.write(rows, "cleaned_files", partition_by=["file_name"])
     if not feed.strict:
@@ -60,7 +60,7 @@ def run_feed_daily(spark: SparkSession, data_dir: str, feed: Feed, job: str) ->
     """Whole feed job: raw lines to the merged interval table and the daily table."""
     out = RunOutput(spark, job)
     lines = read_table(spark, data_dir, "report_lines")
-    catalog = market_catalog(lines)
+    catalog = market_catalog(lines, (feed.dataset,))
     if not feed.strict:
         out.write(rejected_report_files(catalog).filter(F.col("feed") == feed.dataset), "rejected_files")
     intervals = out.write(_sorted_intervals(bind_feed_lines(lines, catalog, feed)), "intervals")

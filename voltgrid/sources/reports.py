@@ -115,10 +115,10 @@ def file_catalog(lines: DataFrame, file_filter: Column) -> DataFrame:
     )
 
 
-def market_catalog(lines: DataFrame) -> DataFrame:
-    """File catalog of the three market feeds, materialised once (it is small)."""
+def market_catalog(lines: DataFrame, datasets: tuple = MARKET_DATASETS) -> DataFrame:
+    """File catalog of the named market feeds, materialised once (it is small)."""
     filt = None
-    for ds in MARKET_DATASETS:
+    for ds in datasets:
         f = feed_file_filter(ds)
         filt = f if filt is None else (filt | f)
     cat = file_catalog(lines, filt).withColumn("feed", name_part(F.col("file_name"), 1))
