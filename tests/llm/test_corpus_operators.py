@@ -181,6 +181,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert len({r["class_id"] for r in found.values()}) == 12
 
 
+def test_near_copies_meet_behind_an_unlike_text(spark):
+    """Texts 1 and 2 are alike but share only one prefix, and text 0 comes first there."""
+    trees, deepest = near_duplicates.TREES, near_duplicates.DEEPEST
+    one = np.arange(trees * deepest)
+    two, unlike = one.copy(), one + 1000
+    two[deepest::deepest] += 5000
+    unlike[:deepest] = one[:deepest]
+    texts = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate([unlike, one, two])], "id long, signature array<int>")
+    assert [tuple(r) for r in near_duplicates._candidates(texts, 0.8).collect()] == [(1, 2)]
+
+
 def test_quality_tells_junk_from_trusted_text(spark):
     rng = random.Random(1)
     plain = [" ".join(rng.choice(["the", "of", "and", "to", words(rng.random(), 1)]) for _ in range(60)) for _ in range(200)]

@@ -3,9 +3,10 @@
 1. Every text gets a MinHash signature of its word shingles.  Equal texts are
    merged first and rejoin at the end.
 2. The signature is cut into trees.  Texts that share a tree's first values
-   share a prefix of its trie.  Prefixes start long and are shortened until a
-   pair at the threshold is found with the target probability.  At each length
-   a text is compared with the first text under its prefix, never with all.
+   share a prefix of its trie.  Prefixes are as long as a pair at the threshold
+   can bear to be found with the target probability.  All texts under a prefix
+   are compared by signature, block by block, since a text can be unlike the
+   first ones under its prefix and still have a near copy there.
 3. Matches whose signatures agree well enough form candidate groups, in which
    every pair is verified exactly, block by block.  Only the number of links
    of each text and enough links to connect it leave a block.
@@ -33,14 +34,9 @@ BLOCK_TEXTS = 512
 _DEVIATIONS = 4
 
 
-def prefix_lengths(threshold: float, recall: float, trees: int = TREES, deepest: int = DEEPEST) -> list[int]:
-    """Trie prefix lengths from the longest down to the first that reaches ``recall`` at ``threshold``."""
-    lengths = []
-    for length in range(deepest, 0, -1):
-        lengths.append(length)
-        if 1 - (1 - threshold ** length) ** trees >= recall:
-            break
-    return lengths
+def prefix_length(threshold: float, recall: float, trees: int = TREES, deepest: int = DEEPEST) -> int:
+    """The longest trie prefix that pairs at ``threshold`` share in some tree with probability ``recall``, or 1."""
+    return next((n for n in range(deepest, 1, -1) if 1 - (1 - threshold ** n) ** trees >= recall), 1)
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +96,35 @@ def _connect(links: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _alike(signature: np.ndarray, group: np.ndarray, apart: np.ndarray | None, least: float) -> np.ndarray:
+    """The first row of each row's connected part, where rows of one ``group`` with ``least`` equal values are linked.
+
+    Groups are runs of rows.  With ``apart``, only rows that differ in it are compared.
+    """
+    label = np.arange(len(group))
+    left, right = [], []
+    for shift in range(1, len(group)):
+        at = np.flatnonzero(group[shift:] == group[:-shift])
+        if not len(at):
+            break
+        if apart is not None:
+            at = at[apart[at] != apart[at + shift]]
+        at = at[np.count_nonzero(signature[at] == signature[at + shift], axis=1) >= least]
+        left.append(at)
+        right.append(at + shift)
+    if not left:
+        return label
+    left, right = np.concatenate(left), np.concatenate(right)
+    while True:
+        new, low = label.copy(), np.minimum(label[left], label[right])
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def _text_signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     size = TREES * DEEPEST
 
@@ -117,34 +142,49 @@ def _text_signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.filter("id is not null").mapInArrow(sign, "id long, same_text string, signature array<int>")
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` (group_id, id, ...) dealt to tasks (bundle, low, high) that together see every pair of a group.
+
+    A group is cut into blocks of about ``BLOCK_TEXTS`` texts and each pair of
+    blocks is one task's work; small groups share a task.
+    """
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int"))
+    bundles = max(1, members.count() // BLOCK_TEXTS)
+    return (members.join(sizes, "group_id")
+            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .withColumn("bundle", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group_id"), F.lit(bundles))).otherwise(F.bitwise_not("group_id")))
+            .withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with"))
+            .drop("n", "blocks", "with"))
+
+
 def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of a text and the first text under one of its prefixes, with similar signatures."""
-    keys = [F.xxhash64(F.lit(tree), F.slice("signature", tree * DEEPEST + 1, length))
-            for length in prefix_lengths(threshold, TARGET_RECALL) for tree in range(TREES)]
-    prefixes = texts.select("id", F.explode(F.array(*keys)).alias("prefix"))
-    firsts = prefixes.groupBy("prefix").agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1").select("prefix", "a")
-    pairs = prefixes.join(firsts, "prefix").filter("id != a").select("a", F.col("id").alias("b")).distinct()
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("signature").alias(f"signature_{name}"))
-    size = TREES * DEEPEST
-    least = threshold - _DEVIATIONS * (threshold * (1 - threshold) / size) ** 0.5
-    equal = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(equal >= least * size).select("a", "b")
+    """Pairs (a, b) that connect all texts with a common prefix and similar signatures."""
+    length, size = prefix_length(threshold, TARGET_RECALL), TREES * DEEPEST
+    least = (threshold - _DEVIATIONS * (threshold * (1 - threshold) / size) ** 0.5) * size
+    keys = [F.xxhash64(F.lit(tree), F.slice("signature", tree * DEEPEST + 1, length)) for tree in range(TREES)]
+    prefixes = texts.select("id", F.explode(F.array(*keys)).alias("group_id"))
+    shared = prefixes.groupBy("group_id").agg(F.count("*").alias("n")).filter("n > 1").select("group_id")
+    members = materialize(prefixes.join(shared, "group_id"), texts.sparkSession)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("group_id", "ascending"), ("id", "ascending")]).combine_chunks()
+        group_ids, ids, own, low, high = (rows[c].to_numpy() for c in ("group_id", "id", "own", "low", "high"))
+        signature = pa.concat_arrays(rows["signature"].chunks).flatten().to_numpy().reshape(-1, size)
+        first = ids[_alike(signature, group_ids, own if low[0] != high[0] else None, least)]
+        found = first != ids
+        return pa.table({"a": first[found], "b": ids[found]})
+
+    return (_dealt(members).join(texts.select("id", "signature"), "id")
+            .select("group_id", "id", "signature", "own", "low", "high", "bundle")
+            .groupBy("bundle", "low", "high").applyInArrow(compare, "a long, b long").distinct())
 
 
 def _verified(members: DataFrame, threshold: float) -> DataFrame:
     """Exact links within each group of (group_id, id, text): (id, links, other), one row or more per text.
 
-    A group is cut into blocks of about ``BLOCK_TEXTS`` texts and each pair of
-    blocks is one task's work; small groups share a task.  ``other`` connects
-    the text with its part of the block.
+    ``other`` connects the text with its part of the block.
     """
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int"))
-    bundles = max(1, members.count() // BLOCK_TEXTS)
-    dealt = (members.join(sizes, "group_id")
-             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .withColumn("bundle", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group_id"), F.lit(bundles))).otherwise(-F.col("group_id") - 1))
-             .withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with")))
 
     def verify(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("group_id", "ascending"), ("id", "ascending")])
@@ -160,7 +200,7 @@ def _verified(members: DataFrame, threshold: float) -> DataFrame:
             counts[part], others[part] = links.sum(axis=1), ids[part][_connect(links)]
         return pa.table({"id": ids, "links": counts, "other": others})
 
-    return (dealt.select("group_id", "id", "text", "own", "low", "high", "bundle")
+    return (_dealt(members).select("group_id", "id", "text", "own", "low", "high", "bundle")
             .groupBy("bundle", "low", "high").applyInArrow(verify, "id long, links long, other long"))
 
 
