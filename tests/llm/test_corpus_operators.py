@@ -159,6 +159,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.assign_shards(spark.createDataFrame([], "id long, link string"), 8, "id", "link").count() == 0
 
 
+def test_a_group_larger_than_a_shard_fills_as_few_as_hold_it(spark):
+    rows = spark.range(40_000).selectExpr("id", "if(id % 3 = 0, 'hot', null) link")
+    placed = sharding.assign_shards(rows, 40, "id", "link")
+    assert placed.filter("id % 3 = 0").select("shard").distinct().count() == 14
+    assert {r["count"] for r in placed.groupBy("shard").count().collect()} == {1000}
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = [words(i, 80).split() for i in range(6)]
     texts = [*ODD]
