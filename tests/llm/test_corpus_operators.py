@@ -210,6 +210,15 @@ def test_quality_tells_junk_from_trusted_text(spark):
     assert not any(good[i] for i in range(200, 207))
 
 
+def test_quality_keeps_clean_text_of_rare_languages(spark):
+    many = docs_of(spark, [words(i, 60) for i in range(100)])
+    few = docs_of(spark, [words(i, 60, ("skja", "vird", "hø")) for i in range(60)], "no").withColumn("doc_id", F.col("doc_id") + 1000)
+    none = docs_of(spark, [words(i, 60, ("cione", "lla", "que")) for i in range(10)], "it").withColumn("doc_id", F.col("doc_id") + 2000)
+    docs = many.union(few).union(none)
+    judged = quality.judge(docs, docs.filter("doc_id < 100 or doc_id between 1000 and 1014").select("doc_id"))
+    assert judged.filter("doc_id >= 1000 and not good").count() == 0
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(700)]
