@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm import language_id, near_duplicates, packing, piece_sampling, quality, repeated_passages, sharding, suffix_tree_lm, vector_search
+from voltgrid.llm import html_text, language_id, near_duplicates, packing, piece_sampling, quality, repeated_passages, sharding, suffix_tree_lm, vector_search, whitening
 from voltgrid.session import materialize, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +96,17 @@ def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoded = materialize(piece_sampling.sample_pieces(docs, model), spark)
     decoded = piece_sampling.decode_pieces(encoded, model)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.main_texts(spark.read.parquet(table_path(sf_dir, "pages")))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of their covariance, one row per component."""
+    found = whitening.whiten(spark.read.parquet(table_path(sf_dir, "embeddings")), offset=1_000_000)
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"), "identity_error")
