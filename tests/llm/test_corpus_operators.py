@@ -50,9 +50,9 @@ def test_languages_are_told_apart(spark):
     north, south = ("skja", "vird", "hø"), ("cione", "lla", "que")
     learned = docs_of(spark, [words(i, 40, north) for i in range(20)], "no").union(docs_of(spark, [words(i, 40, south) for i in range(20)], "it"))
     model = language_id.train(learned.union(docs_of(spark, [None, "zz"], None)))
-    asked = [words(99, 20, north), words(98, 20, south), None, "", "12 !!", words(97, 60_000, south)]
+    asked = [words(99, 20, north), words(98, 20, south), None, "", "12 !!", words(97, 60_000, south), "❤️ 12"]
     found = [r["lang_pred"] for r in language_id.predict(docs_of(spark, asked), model).orderBy("doc_id").collect()]
-    assert found == ["no", "it", "und", "und", "und", "it"]
+    assert found == ["no", "it", "und", "und", "und", "it", "und"]
     nothing = language_id.train(learned.limit(0))
     assert [r["lang_pred"] for r in language_id.predict(docs_of(spark, ["abc"]), nothing).collect()] == ["und"]
 
@@ -199,6 +199,43 @@ def test_near_copies_meet_behind_an_unlike_text(spark):
     assert [tuple(r) for r in near_duplicates._candidates(texts, 0.8).collect()] == [(1, 2)]
 
 
+def plain_perplexity(trusted, text):
+    """Interpolated modified Kneser-Ney over word triples, with dictionaries alone."""
+    grams = lambda t: [tuple((["<s>"] * 2 + t.split())[i:i + 3]) for i in range(len(t.split()))]
+    times = {3: Counter(g for t in trusted for g in grams(t))}
+    for n in (2, 1):
+        times[n] = Counter(g[1:] for g in times[n + 1])
+    cuts, weight = {}, {}
+    for n, counted in times.items():
+        of = Counter(counted.values())
+        y = of[1] / (of[1] + 2 * of[2]) if of[1] else 0.5
+        cuts[n] = [min(max(i - (i + 1) * y * of[i + 1] / of[i] if of[i] and of[i + 1] else i * 0.5, 0.1), i - 0.05) for i in (1, 2, 3)]
+        totals, freed = Counter(), Counter()
+        for g, c in counted.items():
+            totals[g[:-1]] += c
+            freed[g[:-1]] += cuts[n][min(c, 3) - 1]
+        weight[n] = {c: (totals[c], freed[c] / totals[c]) for c in totals}
+    logs = []
+    for g in grams(text):
+        p = weight[1][()][1] / quality.WORDS_BEYOND
+        for n in (1, 2, 3):
+            gram = g[3 - n:]
+            total, left = weight[n].get(gram[:-1], (1, 1.0))
+            own = times[n][gram]
+            p = (p * left if n > 1 else p) + (own - cuts[n][min(own, 3) - 1] if own else 0) / total
+        logs.append(np.log(p))
+    return np.exp(-np.mean(logs))
+
+
+def test_perplexity_matches_dictionaries(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefgh", k=30)) for _ in range(20)]
+    asked = [texts[0], "a b a b a b", "never seen", "h g f unknown e d", "a"]
+    found = quality.perplexity(docs_of(spark, [*asked, None, ""]), quality.train(docs_of(spark, [*texts, None]))).orderBy("doc_id").collect()
+    assert np.allclose([r["perplexity"] for r in found[:5]], [plain_perplexity(texts, t) for t in asked], rtol=1e-5)
+    assert [r["perplexity"] for r in found[5:]] == [None, None]
+
+
 def test_quality_tells_junk_from_trusted_text(spark):
     rng = random.Random(1)
     plain = [" ".join(rng.choice(["the", "of", "and", "to", words(rng.random(), 1)]) for _ in range(60)) for _ in range(200)]

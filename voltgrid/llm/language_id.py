@@ -36,8 +36,8 @@ class LanguageModel:
 
 
 def _letters(text_col: str):
-    """Lower-case text with each run of other characters than letters made one blank."""
-    return F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{M}]+", " ")
+    """Lower-case text with each run of other characters than letters made one blank; empty if it has no letter."""
+    return F.when(F.rlike(text_col, F.lit(r"\p{L}")), F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{M}]+", " ")).otherwise("")
 
 
 def _chunks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -26,7 +26,7 @@ from voltgrid.session import ship_package
 
 WINDOW = 4096
 OPEN_WINDOWS = 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 _ID_BYTES = 4
 _SIGNS = ".,;:!?*#%&$|"
 _EMIT_BYTES = 8 << 20
@@ -40,7 +40,7 @@ class CachedTokenizer:
     from signs and mark the last token of a word with a suffix; then a text's
     ids are those of its words in a row, and the ids of a word with signs
     behind it are those of the two parts.  The cache holds about
-    ``CACHED_WORDS`` words and starts anew when full.
+    ``CACHED_WORDS`` words (some 40 MB) and starts anew when full.
     """
 
     def __init__(self, definition: str):
@@ -57,10 +57,14 @@ class CachedTokenizer:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
+            self.forget()
         self._learn(words.difference(self.known))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
+    def forget(self) -> None:
+        """Give the cache's memory back."""
+        self.known = {}
+
     def _learn(self, words: set[str]) -> None:
         plain, other, compound = set(), set(), []
         for word in words:
@@ -99,7 +103,7 @@ class CachedTokenizer:
 
 @functools.lru_cache(maxsize=1)
 def worker_tokenizer(definition: str) -> CachedTokenizer:
-    """The tokenizer of this Python worker, which keeps its cache from task to task."""
+    """The tokenizer of this Python worker; each task empties its cache at the end."""
     return CachedTokenizer(definition)
 
 
@@ -208,6 +212,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: st
                     windows.add((doc_id, len(ids) // _ID_BYTES + 1), ids + end)
                     if len(windows.closed) * window * _ID_BYTES > _EMIT_BYTES:
                         yield emit()
+        tokenizer.forget()
         windows.merge()
         if windows.closed:
             yield emit()
