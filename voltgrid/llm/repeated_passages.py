@@ -70,17 +70,19 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int, trigger_bytes: int
 
 
 def _phrases(texts: DataFrame, length: int, trigger_bytes: int) -> DataFrame:
+    """Every phrase of the texts; ``place`` holds start, ahead and windows in one number, since all phrases are shuffled."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, _, data, offsets in text_slices(batch.column(1)):
                 found = parse(data, offsets, length, trigger_bytes)
+                place = (found["start"].astype(np.int64) * length + found["ahead"]) * length + found["windows"] - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found["trigger"]), pa.array(found["phrase"]), pa.array(ids[row + found["row"]]),
-                     *(pa.array(found[name].astype(np.int32)) for name in ("start", "windows", "ahead"))],
-                    names=["trigger", "phrase", "id", "start", "windows", "ahead"])
+                    [pa.array(found["trigger"]), pa.array(found["phrase"]), pa.array(ids[row + found["row"]]), pa.array(place)],
+                    names=["trigger", "phrase", "id", "place"])
 
-    return texts.mapInArrow(find, "trigger long, phrase long, id long, start int, windows int, ahead int")
+    return texts.mapInArrow(find, "trigger long, phrase long, id long, place long")
 
 
 def _blocks(texts: DataFrame, wanted: DataFrame, length: int, trigger_bytes: int) -> DataFrame:
@@ -169,8 +171,10 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     named = texts.filter("id is not null")
     phrases = _phrases(named, length, trigger_bytes)
-    shared = phrases.groupBy("trigger").count().filter("count > 1").select("trigger")
-    repeated = materialize(phrases.join(shared, "trigger"), spark)
+    shared = materialize(phrases.groupBy("trigger").count().filter("count > 1").select("trigger"), spark)
+    repeated = materialize(phrases.join(shared, "trigger").select(
+        "trigger", "phrase", "id", F.expr(f"int(place div {length * length})").alias("start"),
+        F.expr(f"int(place % {length} + 1)").alias("windows"), F.expr(f"int(place div {length} % {length})").alias("ahead")), spark)
     judged = materialize(_judge(repeated, ["trigger"], "phrase"), spark)
     blocks = materialize(_blocks(named, judged.filter("first"), length, trigger_bytes), spark)
     compared = materialize(_judge(blocks, ["trigger", "core"], "block"), spark)
