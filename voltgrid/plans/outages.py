@@ -159,11 +159,17 @@ def regional_outage_frames(spark: SparkSession, data_dir: str) -> dict:
     return {"clean": clean, "ids": ids, "candidates": cands}
 
 
+def located_outages(detail: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Cleaned outages with the region of their best matching station; only the mapping is written."""
+    clean = clean_outages(detail)
+    mapping = materialize(substation_region_mapping(substation_ids(clean), gazetteer_candidates(gazetteer)))
+    return outages_with_region(clean, mapping)
+
+
 def daily_outages_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily outage table without writing intermediate tables (used by the panel)."""
-    f = regional_outage_frames(spark, data_dir)
-    mapping = materialize(substation_region_mapping(f["ids"], f["candidates"]))
-    return daily_outages(outage_days(outages_with_region(f["clean"], mapping)))
+    detail, gazetteer = (read_table(spark, data_dir, name) for name in ("outage_detail", "substation_gazetteer"))
+    return daily_outages(outage_days(located_outages(detail, gazetteer)))
 
 
 # Query entry points: each takes the session and the folder of input tables.

@@ -21,10 +21,11 @@ from voltgrid import feeds as fd
 from voltgrid.functions import bucketize, month_key, occurred
 from voltgrid.operators.timeseries import add_lags, rolling_std, streak_flag
 from voltgrid.plans.market import feed_daily
-from voltgrid.plans.outages import daily_outages_lazy
+from voltgrid.plans.outages import daily_outages, located_outages, outage_days
 from voltgrid.plans.output import RunOutput
-from voltgrid.plans.weather import regional_weather_lazy
+from voltgrid.plans.weather import regional_weather
 from voltgrid.session import checkpoint_dir, materialize
+from voltgrid.sources.files import read_gazetteer, read_lines, read_outage_report, read_weather_files
 from voltgrid.sources.reports import market_catalog
 from voltgrid.sources.tables import INPUT_TABLES, read_table
 from voltgrid.session import table_path
@@ -84,12 +85,16 @@ def combine_daily(frames: list[DataFrame]) -> DataFrame:
 
 
 def daily_inputs(spark: SparkSession, data_dir: str) -> dict:
-    """The five daily tables of the panel, built lazily from raw inputs."""
-    lines = read_table(spark, data_dir, "report_lines")
+    """The five daily tables of the panel, built lazily from the raw input tables."""
+    return daily_tables(*(read_table(spark, data_dir, name) for name in INPUT_TABLES))
+
+
+def daily_tables(lines: DataFrame, detail: DataFrame, weather: DataFrame, gazetteer: DataFrame) -> dict:
+    """The five daily tables of the panel from report lines, outage report, weather readings and gazetteer."""
     catalog = market_catalog(lines)
     return {
-        "weather": regional_weather_lazy(spark, data_dir),
-        "outages": daily_outages_lazy(spark, data_dir),
+        "weather": regional_weather(weather).drop("city"),
+        "outages": daily_outages(outage_days(located_outages(detail, gazetteer))),
         "dispatch": feed_daily(lines, catalog, fd.DISPATCH_PRICE),
         "trading": feed_daily(lines, catalog, fd.TRADING_PRICE),
         "summary": feed_daily(lines, catalog, fd.REGION_SUMMARY),
@@ -201,12 +206,25 @@ def master_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     and the unfiltered panel with all 85 measures; returns the study-period
     rows of the headline columns.
     """
-    out = RunOutput(spark, "master_panel")
-    parts = {k: out.write(v, k) for k, v in daily_inputs(spark, data_dir).items()}
     key = _panel_key(spark, data_dir)
-    panel = out.write(build_panel(**parts), "panel")
-    _PANELS[key] = in_study(panel)
-    return returned_columns(in_study(panel))
+    panel = in_study(_written_panel(RunOutput(spark, "master_panel"), daily_inputs(spark, data_dir)))
+    _PANELS[key] = panel
+    return returned_columns(panel)
+
+
+def _written_panel(out: RunOutput, daily: dict) -> DataFrame:
+    """Write the five daily tables, then the unfiltered panel made of them."""
+    return out.write(build_panel(**{name: out.write(table, name) for name, table in daily.items()}), "panel")
+
+
+def panel_from_files(spark: SparkSession, reports: str, outages: str, weather: str, gazetteer: str) -> DataFrame:
+    """``master_panel`` over four folders of plain files as they are downloaded.
+
+    Files ending in ``.csv`` or ``.CSV`` are read, others ignored.
+    """
+    daily = daily_tables(read_lines(spark, reports), read_outage_report(spark, outages),
+                         read_weather_files(spark, weather), read_gazetteer(spark, gazetteer))
+    return returned_columns(in_study(_written_panel(RunOutput(spark, "panel_from_files"), daily)))
 
 
 def flag_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,10 +96,6 @@ def route_weather_files(weather: DataFrame) -> DataFrame:
     )
 
 
-def regional_weather_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regional_weather(read_table(spark, data_dir, "weather_daily")).drop("city")
-
-
 # Query entry points.
 
 def run_regional_weather(spark: SparkSession, data_dir: str) -> DataFrame:
