@@ -78,3 +78,19 @@ def rolling_std(col: str, by: Sequence[str], order: str, n: int = 3, min_periods
     """
     w = Window.partitionBy(*by).orderBy(order).rowsBetween(-(n - 1), Window.currentRow)
     return F.when(F.count(F.col(col)).over(w) >= min_periods, F.stddev_samp(F.col(col)).over(w))
+
+
+def running_total(events: DataFrame, by: list[str], order: str, period: Column, value: str, into: str) -> DataFrame:
+    """Running sum of ``value`` by ``order`` within each group, which may be of any length.
+
+    Each ``period`` of a group (a month, say) is summed up on its own; only the
+    totals of whole periods are then carried from one to the next.  ``events``
+    has one row per group and ``order``, and no NULL among these columns.
+    """
+    keyed = events.withColumn("_period", period)
+    inside = Window.partitionBy(*by, "_period").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*by).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = keyed.groupBy(*by, "_period").agg(F.sum(value).alias("_total")).select(
+        *by, "_period", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"))
+    return (keyed.withColumn(into, F.sum(value).over(inside)).join(carried, [*by, "_period"])
+            .withColumn(into, F.col(into) + F.col("_carried")).drop("_period", "_carried"))
