@@ -71,14 +71,50 @@ def _same_daily(a, b, keys, value):
         assert (v is None and w is None) or math.isclose(v, w, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def _daily(spark, lines):
+    """The batch job over the given lines."""
+    return market.feed_daily(lines, market_catalog(lines), fd.DISPATCH_PRICE)
+
+
 def test_incremental_runs_equal_the_batch_job(spark, sf0001):
-    state = tempfile.mkdtemp(prefix="run-inc-")
-    lines = read_table(spark, sf0001, "report_lines")
-    early = lines.filter(F.regexp_extract("file_name", r"#(\d{4})\d\d010000", 1) < "2021")
-    incremental.refresh_daily_feed(spark, early, fd.DISPATCH_PRICE, state)
-    incremental.refresh_daily_feed(spark, lines, fd.DISPATCH_PRICE, state)
-    again = incremental.refresh_daily_feed(spark, lines, fd.DISPATCH_PRICE, state)
-    _same_daily(again, market.daily_dispatch_price(spark, sf0001), ["DATE", "REGIONID"], "RRP")
+    got = incremental.incremental_daily_dispatch_price(spark, sf0001)
+    every = read_table(spark, sf0001, "report_lines").union(read_table(spark, sf0001, "late_report_lines").select("file_name", "line_no", "line"))
+    _same_daily(got, _daily(spark, every), ["DATE", "REGIONID"], "RRP")
+
+
+def test_late_lines_and_stopped_runs(spark, monkeypatch):
+    """Lines of three made-up files arrive in pieces; after each run the table equals the batch job's."""
+    lines, state = _lines(spark), tempfile.mkdtemp(prefix="run-late-")
+    first, second, third = sorted(REPORTS)
+    arrived = lines.limit(0)
+
+    def arrive(condition):
+        nonlocal arrived
+        piece = lines.filter(condition)
+        arrived = arrived.union(piece)
+        return piece
+
+    def check(piece):
+        _same_daily(incremental.refresh_daily_feed(spark, piece, fd.DISPATCH_PRICE, state), _daily(spark, arrived), ["DATE", "REGIONID"], "RRP")
+
+    check(arrive(F.col("file_name").isin(first, third) & (F.col("line_no") < 4) & ~((F.col("file_name") == third) & (F.col("line_no") == 3))))
+    piece = arrive((F.col("file_name") == first) & (F.col("line_no") == 4))
+    # The run stops after it stored the lines, and once more before it makes the new table current.
+    for name in ("parse_files", "catch_up_snapshot"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(incremental, name, lambda *a, **k: 1 / 0)
+            try:
+                incremental.refresh_daily_feed(spark, piece, fd.DISPATCH_PRICE, state)
+            except ZeroDivisionError:
+                pass
+    check(piece)
+    check(piece)
+    # A readable file turns unreadable and loses its readings.
+    long = spark.createDataFrame([(first, 9, "D,DISPATCH,PRICE,5,a,b,c,d,too long")], lines.schema)
+    arrived = arrived.union(long)
+    check(long)
+    assert incremental.refresh_daily_feed(spark, long, fd.DISPATCH_PRICE, state).count() == 0
+    check(arrive(F.col("file_name") == second))
 
 
 def test_stream_over_shuffled_batches_equals_the_batch_job(spark, sf0001):

@@ -1,22 +1,25 @@
-"""Incremental daily market tables: upsert only the days new report files touch.
-
-Each run:
-
-1. finds the feed's files not yet covered by a committed batch;
-2. parses only those files and writes, per (file, DATE, REGIONID), the sum
-   and count of every measure, then commits the batch by recording its files;
-3. brings the daily snapshot up to date: the (DATE, REGIONID) groups touched
-   by committed batches newer than the snapshot are recomputed from all
-   committed partial sums (earlier readings combined with new ones) and
-   replace exactly those rows of the previous snapshot.
-
-A run stopped anywhere is finished by the next one (step 3 also catches up
-batches committed by a stopped run), and no file is ever counted twice.
+"""Incremental daily market tables: upsert only the days that new report lines touch.
+
+Each run takes the lines that have arrived, whole files or late pieces of them:
+
+1. lines not seen before are stored, bucketed by file;
+2. files that gained lines are parsed again from all their stored lines, which
+   gives, per (file, DATE, REGIONID), the sum and count of every measure; other
+   files are not read;
+3. the (DATE, REGIONID) groups that these files have now or had before are
+   recomputed from the latest sums of every file and replace exactly those rows
+   of the daily table.  A file that a late line makes unreadable has no sums any
+   more, so its earlier readings go.
+
+A run stopped anywhere is finished by the next one: lines stored without a
+commit behind them are still to be parsed, and commits without a version of the
+table behind them are still to be applied.  A line counts once, however often it
+arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +32,9 @@ from voltgrid.sources.tables import read_table
 from voltgrid.streaming.state import BatchFolders
 
 KEYS = ["DATE", "REGIONID"]
+# Stored lines are bucketed by file, so a run reads only the buckets of the files it parses.
+LINE_BUCKETS = 64
+LINES = "file_name string, line_no int, line string, bucket int, batch string"
 
 
 def partial_sums(rows: DataFrame, feed: Feed, source_col: str = "file_name") -> DataFrame:
@@ -62,38 +68,57 @@ def feed_partials(lines: DataFrame, feed: Feed, await_headers: bool = False) ->
     return partial_sums(bind_feed_lines(lines, catalog, feed, keep_file=True, await_headers=await_headers), feed)
 
 
-def catch_up_snapshot(st: BatchFolders, feed: Feed, pick_latest: bool = False) -> None:
-    """Rewrite the snapshot for the groups touched by committed batches it does not cover."""
+def catch_up_snapshot(st: BatchFolders, feed: Feed) -> None:
+    """Bring the table up to date for the groups touched by committed batches it does not cover."""
     committed = st.committed()
-    snap_id, snap = st.latest_snapshot()
+    snap_id, _ = st.latest_snapshot()
     covered = snap_id.split("~")[0] if snap_id else None
     pending = [b for b in committed if covered is None or b > covered]
     if not pending:
         return
-    partials = st.committed_partials("file_name", "latest" if pick_latest else "earliest")
+    partials = st.committed_partials("file_name", "latest")
     # Every group that a source of these batches ever had is touched: a file
     # found bad later has no partial sums any more, but its older groups change.
     sources = st.read("commits", pending).select("file_name").distinct()
     ever = st.read("partials", [b for b in st.batches("partials") if b in set(committed)])
-    touched = ever.join(sources, "file_name", "left_semi").select(*KEYS).distinct()
+    touched = materialize(ever.join(sources, "file_name", "left_semi").select(*KEYS).distinct())
     recomputed = means_from_partials(partials.join(touched, KEYS, "left_semi"), feed)
-    fresh = recomputed if snap is None else snap.join(touched, KEYS, "left_anti").unionByName(recomputed)
-    st.write(fresh, "snapshot", f"{pending[-1]}~{BatchFolders.new_batch_id()}")
+    st.upsert(recomputed, touched, f"{pending[-1]}~{BatchFolders.new_batch_id()}")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(LINE_BUCKETS)).cast("int")
+
+
+def store_lines(st: BatchFolders, lines: DataFrame, batch: str) -> None:
+    st.write(lines.select("file_name", "line_no", "line", _bucket().alias("bucket")), "lines", batch, partition_by=["bucket"])
+
+
+def parse_files(st: BatchFolders, feed: Feed, files: DataFrame, batch: str, await_headers: bool = False) -> None:
+    """Parse the named files from all their stored lines and commit their sums."""
+    files = materialize(files.select("file_name").distinct().withColumn("bucket", _bucket()))
+    buckets = [r["bucket"] for r in files.select("bucket").distinct().collect()]
+    lines = (st.read("lines", st.batches("lines"), LINES).filter(F.col("bucket").isin(buckets))
+             .join(checked_broadcast(files.select("file_name")), "file_name", "left_semi")
+             .dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "line"))
+    st.write(feed_partials(lines, feed, await_headers), "partials", batch)
+    st.write(files.select("file_name"), "commits", batch)
 
 
 def refresh_daily_feed(spark: SparkSession, lines: DataFrame, feed: Feed, state_dir: str) -> DataFrame:
-    """One incremental run over the current report lines; returns the daily table."""
+    """One incremental run over lines that have arrived, known ones included or not; returns the daily table."""
     checkpoint_dir(spark)
     st = BatchFolders(spark, state_dir)
-    files = lines.filter(feed_file_filter(feed.dataset)).select("file_name").distinct()
-    owners = st.processed_sources("file_name")
-    new_files = files if owners is None else files.join(owners.select("file_name"), "file_name", "left_anti")
-    new_files = materialize(new_files)
-    if new_files.count() > 0:
-        batch = BatchFolders.new_batch_id()
-        new_lines = lines.join(checked_broadcast(new_files), "file_name", "left_semi")
-        st.write(feed_partials(new_lines, feed), "partials", batch)
-        st.write(new_files, "commits", batch)
+    new = lines.filter(feed_file_filter(feed.dataset))
+    stored = st.batches("lines")
+    if stored:
+        new = new.join(st.read("lines", stored, LINES).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    store_lines(st, new, BatchFolders.new_batch_id())
+    # Batch ids grow with time, so whatever was stored after the last commit is not parsed yet.
+    last = max(st.committed(), default="")
+    gained = materialize(st.read("lines", [b for b in st.batches("lines") if b > last], LINES).select("file_name").distinct())
+    if not gained.isEmpty():
+        parse_files(st, feed, gained, BatchFolders.new_batch_id())
     catch_up_snapshot(st, feed)
     _, snap = st.latest_snapshot()
     return snap if snap is not None else spark.createDataFrame([], daily_schema(feed))
@@ -105,8 +130,16 @@ def _run(spark: SparkSession, data_dir: str, feed: Feed, job: str, state_dir: st
 
 
 def incremental_daily_dispatch_price(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Incremental run of the daily dispatch price table (fresh state unless ``state_dir`` is given)."""
-    return _run(spark, data_dir, fd.DISPATCH_PRICE, "incremental_daily_dispatch_price", state_dir)
+    """The daily dispatch price table after the first load and a run for each later delivery.
+
+    The state is fresh unless ``state_dir`` is given.
+    """
+    state_dir = state_dir or new_run_dir(spark, "incremental_daily_dispatch_price")
+    table = refresh_daily_feed(spark, read_table(spark, data_dir, "report_lines"), fd.DISPATCH_PRICE, state_dir)
+    late = read_table(spark, data_dir, "late_report_lines")
+    for delivery in sorted(r[0] for r in late.select("delivery_no").distinct().collect()):
+        table = refresh_daily_feed(spark, late.filter(F.col("delivery_no") == delivery), fd.DISPATCH_PRICE, state_dir)
+    return table
 
 
 def incremental_daily_region_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -3,9 +3,9 @@
 Each run builds the five daily input tables, joins them into the full panel
 and compares every (Date, RegionID) row with the current snapshot, value by
 value.  Rows that are new, changed or gone are the only ones
-replaced; every other row is carried over unchanged.  The new snapshot goes
-to a new batch folder and becomes current only once complete, so a stopped
-run leaves the previous snapshot in place and the next run redoes the diff.
+replaced, and only their months are written again.  The new version becomes
+current only once complete, so a stopped run leaves the previous one in place
+and the next run redoes the diff.
 The written panel therefore always equals a full rebuild over the current
 inputs.
 """
@@ -33,14 +33,9 @@ def refresh_panel(spark: SparkSession, data_dir: str, state_dir: str) -> DataFra
     st = BatchFolders(spark, state_dir)
     fresh = materialize(pn.build_panel(**pn.daily_inputs(spark, data_dir)))
     _, snap = st.latest_snapshot()
-    if snap is None:
-        st.write(fresh, "snapshot", BatchFolders.new_batch_id())
-    else:
-        changed = materialize(changed_keys(fresh, snap))
-        if changed.count() > 0:
-            kept = snap.join(changed, pn.KEYS, "left_anti")
-            upserts = fresh.join(changed, pn.KEYS, "left_semi")
-            st.write(kept.unionByName(upserts), "snapshot", BatchFolders.new_batch_id())
+    changed = materialize(fresh.select(*pn.KEYS) if snap is None else changed_keys(fresh, snap))
+    if not changed.isEmpty():
+        st.upsert(fresh.join(changed, pn.KEYS, "left_semi"), changed, BatchFolders.new_batch_id())
     _, snap = st.latest_snapshot()
     return pn.returned_columns(pn.in_study(snap))
 

@@ -1,13 +1,16 @@
 """Batch folders with commit records: the durable state of incremental jobs.
 
-A job that runs again and again keeps three kinds of folders under its state
+A job that runs again and again keeps these folders under its state
 folder, each batch in a new sub-folder named by a batch id that sorts in
 time order:
 
 * ``partials/batch=<id>``: per-source partial sums and counts written by a batch;
 * ``commits/batch=<id>``: the sources the batch covered, written *after* the
   partials (a batch counts only once this folder holds ``_SUCCESS``);
-* ``snapshot/batch=<id>``: the full output table as of that batch.
+* ``snapshot/batch=<id>/month=<yyyy-MM>``: the months of the output table that
+  the batch changed;
+* ``manifest/batch=<id>``: which batch holds each month of the table.  Writing
+  it makes a new version of the table current; unchanged months stay where they are.
 
 Nothing is ever rewritten or deleted, so a run stopped at any point leaves
 either a committed batch or an ignored one, and the next run finishes what
@@ -96,9 +99,37 @@ class BatchFolders:
             return None
         return partials.join(owners, [source_col, "batch"], "left_semi")
 
+    def _months(self) -> dict[str, str]:
+        """The batch that holds each month of the current table."""
+        versions = self.batches("manifest")
+        if not versions:
+            return {}
+        return dict(self.spark.read.parquet(self.folder("manifest", versions[-1])).collect())
+
+    def _table(self, months: dict[str, str]) -> DataFrame | None:
+        if not months:
+            return None
+        paths = [f"{self.folder('snapshot', batch)}/month={month}" for month, batch in months.items()]
+        return self.spark.read.option("basePath", f"{self.root}/snapshot").parquet(*paths).drop("batch", "month")
+
     def latest_snapshot(self) -> tuple[str | None, DataFrame | None]:
-        snaps = self.batches("snapshot")
-        if not snaps:
-            return None, None
-        last = snaps[-1]
-        return last, self.spark.read.parquet(self.folder("snapshot", last))
+        """Id of the current version of the table, and its rows (None if it has none)."""
+        versions = self.batches("manifest")
+        return (versions[-1] if versions else None), self._table(self._months())
+
+    def upsert(self, rows: DataFrame, touched: DataFrame, batch: str) -> None:
+        """Make a version of the table in which ``rows`` replace the ``touched`` groups.
+
+        The first column of ``touched`` is the day; only months with a touched
+        day are read and written.
+        """
+        month = F.date_format(touched.columns[0], "yyyy-MM")
+        held = self._months()
+        changed = {row[0] for row in touched.select(month).distinct().collect()}
+        old = self._table({m: b for m, b in held.items() if m in changed})
+        fresh = rows if old is None else old.join(touched, touched.columns, "left_anti").unionByName(rows)
+        path = self.write(fresh.withColumn("month", month).repartition("month"), "snapshot", batch, ["month"])
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._path(path))]
+        written = {name.removeprefix("month="): batch for name in names if name.startswith("month=")}
+        months = {m: b for m, b in held.items() if m not in changed} | written
+        self.write(self.spark.createDataFrame(list(months.items()), "month string, batch string").coalesce(1), "manifest", batch)

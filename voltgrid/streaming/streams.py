@@ -29,12 +29,9 @@ from voltgrid.plans import outages as ou
 from voltgrid.session import checkpoint_dir, new_run_dir, materialize
 from voltgrid.sources.reports import feed_file_filter
 from voltgrid.sources.tables import read_table, read_table_stream
-from voltgrid.streaming.incremental import catch_up_snapshot, daily_schema, feed_partials
+from voltgrid.streaming.incremental import catch_up_snapshot, daily_schema, parse_files, store_lines
 from voltgrid.streaming.state import BatchFolders
 
-# Stored lines are bucketed by file so a batch re-reads only its files' buckets.
-LINE_BUCKETS = 64
-
 
 def _already_done(st: BatchFolders, batch_id: int) -> bool:
     prefix = f"{batch_id:012d}-"
@@ -48,23 +45,12 @@ def _attempt(batch_id: int) -> str:
 def feed_batch(spark: SparkSession, st: BatchFolders, feed: Feed, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of report lines into the feed's state."""
     if _already_done(st, batch_id):
-        catch_up_snapshot(st, feed, pick_latest=True)
+        catch_up_snapshot(st, feed)
         return
     attempt = _attempt(batch_id)
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(LINE_BUCKETS)).cast("int")
-    st.write(batch.withColumn("bucket", bucket), "lines", attempt, partition_by=["bucket"])
-    touched = materialize(batch.select("file_name").distinct().withColumn("bucket", bucket))
-    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-    stored = st.read("lines", st.batches("lines"))
-    file_lines = (
-        stored.filter(F.col("bucket").isin(buckets))
-        .join(F.broadcast(touched.select("file_name")), "file_name", "left_semi")
-        .dropDuplicates(["file_name", "line_no"])
-        .select("file_name", "line_no", "line")
-    )
-    st.write(feed_partials(file_lines, feed, await_headers=True), "partials", attempt)
-    st.write(touched.select("file_name"), "commits", attempt)
-    catch_up_snapshot(st, feed, pick_latest=True)
+    store_lines(st, batch, attempt)
+    parse_files(st, feed, batch, attempt, await_headers=True)
+    catch_up_snapshot(st, feed)
 
 
 def stream_daily_feed(spark: SparkSession, data_dir: str, feed: Feed, state_dir: str | None = None,
@@ -83,7 +69,7 @@ def stream_daily_feed(spark: SparkSession, data_dir: str, feed: Feed, state_dir:
         .start()
     )
     query.awaitTermination()
-    catch_up_snapshot(st, feed, pick_latest=True)
+    catch_up_snapshot(st, feed)
     _, snap = st.latest_snapshot()
     return snap if snap is not None else spark.createDataFrame([], daily_schema(feed))
 
@@ -135,7 +121,7 @@ def outage_batch(spark: SparkSession, st: BatchFolders, candidates: DataFrame, b
 
 def _catch_up_outages(spark: SparkSession, st: BatchFolders) -> None:
     committed = st.committed()
-    snap_id, snap = st.latest_snapshot()
+    snap_id, _ = st.latest_snapshot()
     covered = snap_id.split("~")[0] if snap_id else None
     pending = [b for b in committed if covered is None or b > covered]
     if not pending:
@@ -147,8 +133,7 @@ def _catch_up_outages(spark: SparkSession, st: BatchFolders) -> None:
         .groupBy(*OUTAGE_KEYS)
         .agg(F.sum("n").alias("OutageCount"), F.sum("minutes").alias("TotalDurationMinutes"))
     )
-    fresh = recomputed if snap is None else snap.join(touched, OUTAGE_KEYS, "left_anti").unionByName(recomputed)
-    st.write(fresh, "snapshot", f"{pending[-1]}~{BatchFolders.new_batch_id()}")
+    st.upsert(recomputed, touched, f"{pending[-1]}~{BatchFolders.new_batch_id()}")
 
 
 def stream_daily_outages(spark: SparkSession, data_dir: str, state_dir: str | None = None,
