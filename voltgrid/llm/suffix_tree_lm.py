@@ -206,7 +206,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "d
                 base = np.where(often, np.log10((n + 1) / size), 0)
                 nothing = pa.nulls(stop - start, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(mix(np.arange(stop - start, dtype=np.uint64) + _END).view(np.int64)), nothing, pa.array(np.diff(first)),
+                    [ids, pa.array(mix(ids.fill_null(0).to_numpy().view(np.uint64) + _END).view(np.int64)), nothing, pa.array(np.diff(first)),
                      pa.array(add(often.astype(np.int64))), pa.array(add(base)), pa.array(add(log) / np.log(10))], names=names)
                 row = np.repeat(np.arange(stop - start), np.diff(first))[~often]
                 rare = seq[~often]
