@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.voltgrid.outputDir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings a job relies on.  They are safe on any cluster: ANSI stays on,
 # time zone handling is pinned so timestamp_ntz values never shift, and AQE
@@ -127,9 +128,15 @@ def materialize(df, spark: SparkSession | None = None):
 
     This cuts the lineage like ``checkpoint()`` but computes the plan only
     once (a reliable checkpoint of an uncached plan computes it twice), and
-    the files live where every executor can reach them.
+    the files live where every executor can reach them.  The shuffle files of
+    the plan are of no further use, so Spark removes them at once.
     """
     spark = spark or df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/voltgrid-materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return spark.read.parquet(path)
