@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltgrid.functions import bucketize, csv_fields, parse_report_ts
-from voltgrid.operators.fuzzy import _score_slow, similarity_scores
+from voltgrid.operators.fuzzy import _score_slow, best_candidates, similarity_scores
 from voltgrid.operators.stats import box_stats, corr_matrix, t_two_sided_p, welch_ttest
 from voltgrid.operators.timeseries import interpolate_linear, rolling_std, streak_flag
 from voltgrid.plans.outages import daily_outages, outage_days
@@ -143,6 +143,17 @@ def test_vectorised_scores_equal_the_plain_dynamic_program():
             assert got[i, j] == _score_slow(q, c)
 
 
+def test_the_letter_bound_never_loses_the_best_candidate():
+    rng = np.random.default_rng(5)
+    name = lambda longest: "".join(rng.choice(list("aabcdeeklmnorst12"), rng.integers(0, longest)))
+    stations = [name(30) for _ in range(400)] + [name(150) for _ in range(3)] + ["kelbro", "kelbro"]
+    ids = ["", "kelbro", name(100) + "x" * 70] + [s[:9] + name(4) for s in stations[:60]]
+    best, found, scored = best_candidates(ids, stations)
+    scores = similarity_scores(ids, stations)
+    assert (best == scores.argmax(axis=1)).all() and (found == scores.max(axis=1)).all()
+    assert scored < scores.size / 3
+
+
 def test_csv_fields_respect_quotes_and_carriage_returns(spark):
     # Made-up report lines for the test.
     lines = ['D,"a, b","q""r",,7\r', ',x,', 'C,"END OF REPORT",3']

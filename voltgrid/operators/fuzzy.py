@@ -13,10 +13,11 @@ scores 0.  Each id takes its highest-scoring candidate, ties going to the
 smallest candidate key.
 
 Ids and candidates are dealt into blocks of bounded size, and each pair of
-blocks is one group of a Spark cogroup.  A group is scored with a bit-parallel
-LCS in numpy (one machine word per string, Hyyrö's recurrence) and returns the
-best candidate of each id, so memory is bounded for lists of any length and no
-(id, candidate) pair that loses ever becomes a row.
+blocks is one group of a Spark cogroup.  A group scores only the candidates whose
+letters could beat the best one found so far, with a bit-parallel LCS in numpy
+(one machine word per string, Hyyrö's recurrence), and returns the best candidate
+of each id.  So memory is bounded for lists of any length and no (id, candidate)
+pair that loses ever becomes a row.
 """
 
 from __future__ import annotations
@@ -31,13 +32,17 @@ from pyspark.sql import types as T
 from voltgrid.session import ship_package
 
 # Ids and candidates of one group.
-ID_BLOCK = 64
+ID_BLOCK = 1024
 CANDIDATE_BLOCK = 2048
-# Strings longer than one machine word are scored by the plain dynamic program.
+# Pairs whose shorter string exceeds one machine word are scored by the plain dynamic program.
 WORD_BITS = 64
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
-_CODE = {ch: i + 1 for i, ch in enumerate(_ALPHABET)}
+_CODES = np.zeros(256, np.int64)
+_CODES[list(_ALPHABET.encode())] = np.arange(len(_ALPHABET)) + 1
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
+# Pairs, and windows of them, that are scored at once.
+_PAIRS = 1 << 16
+_WINDOWS = 1 << 20
 
 
 def _round_div(num: np.ndarray, den: np.ndarray) -> np.ndarray:
@@ -50,47 +55,33 @@ def _round_div(num: np.ndarray, den: np.ndarray) -> np.ndarray:
     return q + up.astype(np.int64)
 
 
-def _encode(strings: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.zeros((len(strings), max(width, 1)), dtype=np.int64)
-    lengths = np.zeros(len(strings), dtype=np.int64)
-    for i, s in enumerate(strings):
-        lengths[i] = len(s)
-        for j, ch in enumerate(s[:width]):
-            codes[i, j] = _CODE.get(ch, 0)
-    return codes, lengths
-
-
-def _match_masks(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per string and character, the bit set of positions holding that character."""
-    n, width = codes.shape
-    masks = np.zeros((n, len(_ALPHABET) + 1), dtype=np.uint64)
-    for j in range(min(width, WORD_BITS)):
-        bit = np.uint64(1) << np.uint64(j)
-        rows = np.nonzero(j < lengths)[0]
-        masks[rows, codes[rows, j]] |= bit
-    masks[:, 0] = 0
-    return masks
-
-
-def _low_bits(lengths: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(lengths), dtype=np.uint64)
-    for i, n in enumerate(lengths):
-        out[i] = np.uint64((1 << int(min(n, WORD_BITS))) - 1)
-    return out
-
-
-def _lcs_words(pattern_masks: np.ndarray, pattern_bits: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """LCS lengths of many (pattern, text) pairs at once.
-
-    ``pattern_masks[p, c]`` is the position set of character ``c`` in pair
-    ``p``'s pattern; ``text[p, j]`` the j-th text character code (0 = none).
-    """
-    v = np.full(len(text), _ONES, dtype=np.uint64)
-    rows = np.arange(len(text))
-    for j in range(text.shape[1]):
-        u = v & pattern_masks[rows, text[:, j]]
-        v = (v + u) | (v - u)
-    return np.bitwise_count(~v & pattern_bits).astype(np.int64)
+class _Names:
+    """Normalised strings as letter codes, with a bit set of each letter's positions."""
+
+    def __init__(self, strings: list[str]):
+        self.strings = strings
+        self.length = np.fromiter(map(len, strings), np.int64, len(strings))
+        width = max(1, int(self.length.max(initial=1)))
+        raw = np.array([s.encode("ascii", "replace") for s in strings], dtype=f"S{width}")
+        self.codes = _CODES[raw.view(np.uint8).reshape(len(strings), width)]
+        self.masks = np.zeros((len(strings), len(_ALPHABET) + 1), np.uint64)
+        self.counts = np.zeros(self.masks.shape, np.int16)
+        rows = np.arange(len(strings))
+        for j in range(width):
+            self.counts[rows, self.codes[:, j]] += 1
+            if j < WORD_BITS:
+                self.masks[rows, self.codes[:, j]] |= np.uint64(1 << j)
+        self.masks[:, 0] = self.counts[:, 0] = 0
+        self.bits = np.array([(1 << min(n, WORD_BITS)) - 1 for n in self.length.tolist()], np.uint64)
+
+    def common(self, pattern: np.ndarray, text: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """LCS of each string ``pattern[p]`` with the ``length[p]`` letters of string ``text[p]`` from ``start[p]`` on."""
+        v = np.full(len(pattern), _ONES)
+        for j in range(int(length.max(initial=0))):
+            letter = np.where(j < length, self.codes[text, np.minimum(start + j, self.codes.shape[1] - 1)], 0)
+            u = v & self.masks[pattern, letter]
+            v = (v + u) | (v - u)
+        return np.bitwise_count(~v & self.bits[pattern]).astype(np.int64)
 
 
 def _lcs_dp(a: str, b: str) -> int:
@@ -117,90 +108,76 @@ def _score_slow(a: str, b: str) -> int:
     return int(max(ratio, _round_div(np.array([scale * partial]), np.array([10]))[0]))
 
 
-def similarity_scores(queries: list[str], cands: list[str]) -> np.ndarray:
-    """Score matrix (len(queries) x len(cands)) of normalised strings."""
-    width_q = max([len(q) for q in queries] + [1])
-    width_c = max([len(c) for c in cands] + [1])
-    q_codes, q_len = _encode(queries, width_q)
-    c_codes, c_len = _encode(cands, width_c)
-    return _score_encoded(q_codes, q_len, _match_masks(q_codes, q_len), queries,
-                          c_codes, c_len, _match_masks(c_codes, c_len), cands)
-
-
-def _score_encoded(q_codes, q_len, q_masks, queries, c_codes, c_len, c_masks, cands) -> np.ndarray:
-    """Score matrix of every query against every candidate."""
-    nq, nc = len(q_len), len(c_len)
-    qi = np.repeat(np.arange(nq), nc)
-    ci = np.tile(np.arange(nc), nq)
-    score = _score_pairs(q_codes, q_len, q_masks, c_codes, c_len, c_masks, qi, ci).reshape(nq, nc)
-    # Strings longer than a machine word fall back to the exact dynamic program.
-    for a in np.nonzero(q_len > WORD_BITS)[0]:
-        for b in range(nc):
-            score[a, b] = _score_slow(queries[a], cands[b])
-    for b in np.nonzero(c_len > WORD_BITS)[0]:
-        for a in range(nq):
-            score[a, b] = _score_slow(queries[a], cands[b])
+def _combined(lcs: np.ndarray, window_lcs: np.ndarray, m: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The score from the common letters of whole strings and of the best window; it never falls when either grows."""
+    ratio = _round_div(200 * lcs, np.maximum(m + n, 1))
+    partial = _round_div(100 * window_lcs, np.maximum(m, 1))
+    scaled = _round_div(np.where(n > 8 * m, 6, 9) * partial, np.full(1, 10))
+    return np.where(m == 0, 0, np.where(2 * n >= 3 * m, np.maximum(ratio, scaled), ratio))
+
+
+def _pair_scores(names: _Names, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Scores of the pairs of strings ``a[p]`` and ``b[p]`` of ``names``."""
+    swap = names.length[a] > names.length[b]
+    short, long = np.where(swap, b, a), np.where(swap, a, b)
+    m, n = names.length[short], names.length[long]
+    lcs = names.common(short, long, np.zeros_like(n), n)
+    window_lcs = np.zeros_like(lcs)
+    uneven = np.flatnonzero((2 * n >= 3 * m) & (m > 0))
+    windows = n - m + 1
+    for part in np.array_split(uneven, 1 + int(windows[uneven].sum()) // _WINDOWS):
+        if len(part):
+            first = np.cumsum(windows[part]) - windows[part]
+            of = np.repeat(part, windows[part])
+            start = np.arange(len(of)) - np.repeat(first, windows[part])
+            window_lcs[part] = np.maximum.reduceat(names.common(short[of], long[of], start, m[of]), first)
+    score = _combined(lcs, window_lcs, m, n)
+    for p in np.flatnonzero(m > WORD_BITS):
+        score[p] = _score_slow(names.strings[short[p]], names.strings[long[p]])
     return score
 
 
-def _score_pairs(q_codes, q_len, q_masks, c_codes, c_len, c_masks, qi, ci) -> np.ndarray:
-    """Scores of the pairs (queries[qi[p]], cands[ci[p]]) for strings of at most one word."""
-    m = np.minimum(q_len[qi], c_len[ci])
-    n = np.maximum(q_len[qi], c_len[ci])
-    # Indel ratio, with the candidate as the bit pattern.
-    lcs = _lcs_words(c_masks[ci], _low_bits(c_len)[ci], q_codes[qi])
-    safe = np.maximum(m + n, 1)
-    ratio = _round_div(200 * lcs, safe)
-    score = ratio.copy()
-    # Best partial ratio where one string is at least 1.5 times the other.
-    need = np.nonzero((2 * n >= 3 * m) & (m > 0))[0]
-    if len(need):
-        q_short = q_len[qi[need]] <= c_len[ci[need]]
-        s_masks = np.where(q_short[:, None], q_masks[qi[need]], c_masks[ci[need]])
-        s_len = m[need]
-        width = max(q_codes.shape[1], c_codes.shape[1])
-        long_q = np.zeros((len(need), width), dtype=np.int64)
-        long_q[:, : q_codes.shape[1]] = q_codes[qi[need]]
-        long_c = np.zeros((len(need), width), dtype=np.int64)
-        long_c[:, : c_codes.shape[1]] = c_codes[ci[need]]
-        long_codes = np.where(q_short[:, None], long_c, long_q)
-        s_bits = _low_bits(s_len)
-        best = np.zeros(len(need), dtype=np.int64)
-        rows = np.arange(len(need))
-        max_shift = int((n[need] - s_len).max())
-        max_m = int(s_len.max())
-        padded = np.zeros((len(need), width + max_m + 1), dtype=np.int64)
-        padded[:, :width] = long_codes
-        for k in range(max_shift + 1):
-            valid = k <= n[need] - s_len
-            if not valid.any():
-                continue
-            v = np.full(len(need), _ONES, dtype=np.uint64)
-            for j in range(max_m):
-                ch = np.where(j < s_len, padded[:, k + j], 0)
-                u = v & s_masks[rows, ch]
-                v = (v + u) | (v - u)
-            found = np.bitwise_count(~v & s_bits).astype(np.int64)
-            best = np.where(valid, np.maximum(best, found), best)
-        partial = _round_div(100 * best, np.maximum(s_len, 1))
-        scale = np.where(n[need] > 8 * s_len, 6, 9)
-        scaled = _round_div(scale * partial, np.full(len(need), 10))
-        score[need] = np.maximum(ratio[need], scaled)
-    score[(m == 0)] = 0
-    return score
+def similarity_scores(queries: list[str], cands: list[str]) -> np.ndarray:
+    """Score matrix (len(queries) x len(cands)) of normalised strings."""
+    a, b = np.divmod(np.arange(len(queries) * len(cands)), max(1, len(cands)))
+    return _pair_scores(_Names([*queries, *cands]), a, b + len(queries)).reshape(len(queries), len(cands))
 
 
 def pair_scores(queries: list[str], cands: list[str]) -> np.ndarray:
     """Score of each (queries[i], cands[i]) pair."""
-    width = max([len(x) for x in list(queries) + list(cands)] + [1])
-    q_codes, q_len = _encode(queries, width)
-    c_codes, c_len = _encode(cands, width)
-    idx = np.arange(len(queries))
-    out = _score_pairs(q_codes, q_len, _match_masks(q_codes, q_len), c_codes, c_len,
-                       _match_masks(c_codes, c_len), idx, idx)
-    for i in np.nonzero((q_len > WORD_BITS) | (c_len > WORD_BITS))[0]:
-        out[i] = _score_slow(queries[i], cands[i])
-    return out
+    at = np.arange(len(queries))
+    return _pair_scores(_Names([*queries, *cands]), at, at + len(queries))
+
+
+def best_candidates(queries: list[str], cands: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
+    """For each query the first candidate with the highest score, that score, and how many pairs were scored in all.
+
+    No common subsequence is longer than the letters that two strings share in
+    any order, which bounds their score.  Candidates are scored in falling
+    order of that bound until the next one can't beat the best so far.
+    """
+    names, nq, nc = _Names([*queries, *cands]), len(queries), len(cands)
+    shared = np.zeros((nq, nc), np.int64)
+    for letter in range(1, len(_ALPHABET) + 1):
+        count = names.counts[:, letter]
+        asked = np.flatnonzero(count[:nq])
+        shared[asked] += np.minimum(count[asked, None], count[None, nq:])
+    m, n = (f(names.length[:nq, None], names.length[None, nq:]) for f in (np.minimum, np.maximum))
+    # Score and place in one number: of equal scores, the first candidate's is the largest.
+    rank = lambda score, at: score * nc + nc - 1 - at
+    bound = rank(_combined(shared, shared, m, n), np.arange(nc))
+    order = np.argsort(-bound, axis=1)
+    best, open_, start, scored = np.full(nq, -1), np.arange(nq), 0, 0
+    while start < nc and len(open_):
+        stop = start + max(1, min(max(start, 4), _PAIRS // len(open_)))
+        at = order[open_, start:stop]
+        row, column = np.nonzero(bound[open_[:, None], at] > best[open_, None])
+        a, b = open_[row], at[row, column]
+        np.maximum.at(best, a, rank(_pair_scores(names, a, b + nq), b))
+        scored, start = scored + len(a), stop
+        if start < nc:
+            open_ = open_[bound[open_, order[open_, start]] > best[open_]]
+    return nc - 1 - best % nc, best // nc, scored
 
 
 @F.pandas_udf(T.IntegerType())
@@ -236,11 +213,12 @@ def best_match(ids: DataFrame, query_col: str, candidates: DataFrame, cand_text:
     def score(asked: pa.Table, there: pa.Table) -> pa.Table:
         there = there.sort_by("key")
         wanted, texts = asked["query"].to_pylist(), there["text"].to_pylist()
-        # The first maximum has the smallest key.
-        pick = similarity_scores(wanted, texts) if wanted and texts else np.zeros((0, 1))
-        best, wanted = pick.argmax(axis=1), wanted[:len(pick)]
+        if not texts:
+            wanted = []
+        # The first of equal candidates has the smallest key.
+        best, found, _ = best_candidates(wanted, texts) if wanted else (np.zeros(0, int), np.zeros(0, int), 0)
         return pa.table({"query": pa.array(wanted, pa.string()), "key": there["key"].take(pa.array(best)),
-                         "found": pa.array(pick[np.arange(len(pick)), best].astype(np.int32))})
+                         "found": pa.array(found.astype(np.int32))})
 
     keys = ["id_block", "candidate_block"]
     scored = queries.groupBy(*keys).cogroup(options.groupBy(*keys)).applyInArrow(score, f"query string, key {key_type.simpleString()}, found int")
