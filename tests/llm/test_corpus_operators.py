@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -120,26 +122,68 @@ def test_fingerprints_estimate_what_texts_share(spark):
     assert parts.select(sketches.distinct_shingles(F.col("s"))).first()[0] == pytest.approx(7992, rel=0.3)
 
 
-def test_suffix_tree_probabilities_add_up(spark):
-    learned = ["a b c a b c a b d", "a b c", "c c a b", None, "rare"] * 20
-    tree, counts = suffix_tree_lm.train(docs_of(spark, learned), least_share=0.01)
-    assert len(tree.contexts[0].keys)
-    vocabulary = ["a", "b", "c", "d", "rare", "never seen"[:5]]
-    asked = docs_of(spark, ["a b", *("a b " + w for w in vocabulary)])
-    scored = {r["doc_id"]: r for r in suffix_tree_lm.score(asked, tree, counts).collect()}
-    single = suffix_tree_lm.score(docs_of(spark, [None, *vocabulary]), tree, counts)
-    assert single.filter("doc_id = 0").first()["n_tokens"] == 1
-    # P(end | a b) is known from the first row; each other row adds one word and then its end.
-    data = np.frombuffer(b"a b", np.uint8)
-    seq, _, _ = suffix_tree_lm.tokens(data, np.array([0, 3]))
-    names = [np.frombuffer(w.encode(), np.uint8) for w in vocabulary]
-    last = np.array([suffix_tree_lm.tokens(n, np.array([0, len(n)]))[0][0] for n in names] + [seq[2]])
-    history = [np.full(len(last), seq[1]), np.full(len(last), seq[0])]
-    log, rest = tree.known_part(history, last)
-    times = {r["w0"]: r["n"] for r in counts.collect()}
-    n = np.array([times.get(int(np.int64(np.uint64(w).view(np.int64))), 0) for w in last])
-    assert np.exp(log + np.where(rest, np.log(tree.root(n)), 0)).sum() == pytest.approx(1, abs=1e-4)
-    assert all(r["score"] < 0 and r["base_score"] < 0 for r in scored.values())
+def plain_suffix_tree(learned, longest, least_gain):
+    """P(word | history) of the suffix tree with dictionaries; None is an unseen word."""
+    texts = [[*(t or "").lower().split(), "</s>"] for t in learned]
+    times = [Counter(tuple(t[i:i + d]) for t in texts for i in range(len(t) - d + 1)) for d in range(1, longest + 2)]
+    total, kinds = sum(times[0].values()), len(times[0])
+    once, twice = (sum(n == k for n in times[0].values()) for k in (1, 2))
+    discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+    tree = {}
+
+    def probability(history, word):
+        if not history:
+            n = times[0][(word,)]
+            return (n - discount if n else discount * kinds) / total
+        if history not in tree:
+            return probability(history[1:], word)
+        own, left = tree[history]
+        return own[word] if word in own else left * probability(history[1:], word)
+
+    for depth in range(1, longest + 1):
+        following = {}
+        for run, n in times[depth].items():
+            if n >= 2:
+                following.setdefault(run[:-1], {})[run[-1]] = n
+        found = {}
+        for history, nexts in following.items():
+            n_all = times[depth - 1][history]
+            own = {w: (n - 0.5) / n_all for w, n in nexts.items()}
+            shorter = {w: probability(history[1:], w) for w in nexts}
+            left = max(1 - sum(own.values()), 1e-9) / max(1 - sum(shorter.values()), 1e-9)
+            gain = sum(n * math.log(own[w] / shorter[w]) for w, n in nexts.items()) + (n_all - sum(nexts.values())) * math.log(left)
+            if gain >= least_gain:
+                found[history] = own, left
+        tree |= found
+    return probability, times[0], tree
+
+
+@pytest.mark.parametrize("share", [5e-7, 0.05])
+def test_suffix_tree_matches_dictionaries(spark, monkeypatch, share):
+    """Once with every run broadcast, once with most of them joined."""
+    monkeypatch.setattr(suffix_tree_lm, "BROADCAST_SHARE", share)
+    learned = ["A b c a b c a b d", "a b c", "c c a b", None, "", "rare", words(1, 60), words(1, 60), words(2, 200, ("ka", "lo"))] * 3 + [words(3, 80)]
+    probability, single, tree = plain_suffix_tree(learned, 2, 5.0)
+    assert {len(history) for history in tree} == {1, 2}
+    asked = [*ODD, *learned[:9], "a b never seen c", words(3, 90), words(4, 3000, ("ka", "lo", "mi"))]
+    model = suffix_tree_lm.train(docs_of(spark, learned), least_gain=5.0)
+    found = {r["doc_id"]: r for r in suffix_tree_lm.score(docs_of(spark, asked), model).collect()}
+    assert len(found) == len(asked)
+    total = sum(single.values())
+    assert model.tokens == total
+    for i, text in enumerate(asked):
+        tokens = [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or "")), "</s>"]
+        assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(tokens), sum(single[(t,)] > 0 for t in tokens))
+        assert found[i]["base_score"] == pytest.approx(sum(math.log10((single[(t,)] + 1) / (total + len(single) + 1)) for t in tokens), rel=1e-6)
+        expected = sum(math.log10(probability(tuple(tokens[max(0, k - 2):k]), t)) for k, t in enumerate(tokens))
+        assert found[i]["score"] == pytest.approx(expected, rel=1e-5, abs=1e-5)
+
+
+def test_suffix_tree_of_nothing(spark):
+    nothing = docs_of(spark, ["a"]).limit(0)
+    model = suffix_tree_lm.train(nothing)
+    assert suffix_tree_lm.score(nothing, model).count() == 0
+    assert [tuple(r) for r in suffix_tree_lm.score(docs_of(spark, ["a b"]), model).collect()] == [(0, 3, 0, 0.0, 0.0)]
 
 
 def test_shards_are_even_and_keep_copies_together(spark):

@@ -1,9 +1,10 @@
-"""A read-only numpy hash table for models that are broadcast."""
+"""Read-only numpy tables over 64-bit hashes, for what is broadcast."""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def collected(df: DataFrame) -> list[np.ndarray]:
@@ -30,3 +31,24 @@ class HashTable:
             hit = self.keys[at] == some
             found[maybe[hit]] = self.values[at[hit]]
         return found
+
+
+class KeyFilter:
+    """A bitmap of fixed size over a table's 64-bit hashes: a hash that it lacks is surely not in the table.
+
+    It only saves work.  The fuller it gets, the more hashes pass, and whoever
+    asks must still join with the table.
+    """
+
+    BITS = 27
+
+    def __init__(self, hashes: DataFrame, column: str):
+        place = F.col(column).bitwiseAND((1 << self.BITS) - 1)
+        at, bits = collected(hashes.select(place.alias("place")).groupBy(F.expr("shiftright(place, 6)").alias("at"))
+                             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")))
+        self.words = np.zeros(1 << (self.BITS - 6), np.uint64)
+        self.words[at] = bits.view(np.uint64)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes.view(np.uint64) & np.uint64((1 << self.BITS) - 1)
+        return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1

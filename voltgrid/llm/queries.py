@@ -83,8 +83,8 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document by a suffix tree that never saw a seventh of them."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    tree, counts = suffix_tree_lm.train(docs.filter(~held_out("doc_id", 7)))
-    scored = suffix_tree_lm.score(docs, tree, counts)
+    tree = suffix_tree_lm.train(docs.filter(~held_out("doc_id", 7)))
+    scored = suffix_tree_lm.score(docs, tree)
     return scored.select("doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
                          F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -1,31 +1,42 @@
 """A probabilistic suffix tree over words: contexts of variable length predict the next word.
 
-A context stays in the tree where its next words diverge enough from those of
-the next shorter context.  Only contexts and next words above a share
-``LEAST_SHARE`` of all training words are considered, so each depth has at most
-1 / ``LEAST_SHARE`` of them and the tree can be broadcast whatever the corpus.
-The root knows every word of the corpus.  Frequent words are looked up in the
-broadcast part of it, and only rare words, none of which is a hot key, are
-joined with the full counts.
+A context stays in the tree where its next words diverge enough from those that
+the next shorter context predicts.  A next word that a context lacks falls to
+the shorter one, with the weight left for that, and in the end to single words.
+
+Every run of words that occurs ``LEAST_COUNT`` times takes part, so the tree
+grows with the corpus, and it stays in Spark tables.  The log probability of a
+text is a sum of one term for each of its runs of words:
+
+* a single word adds its own log probability;
+* a run whose last word its context predicts adds by how much that is better
+  than what the shorter context gives;
+* a run that is a context itself adds the weight it leaves to shorter ones,
+  since exactly one word follows it.
+
+So scoring is a join of runs with their terms and a sum per text.  Runs above a
+share ``BROADCAST_SHARE`` of all words, which could be hot keys, are looked up in
+a broadcast table instead: there are at most 1 / ``BROADCAST_SHARE`` of each length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltgrid.llm.hashtables import HashTable, collected
+from voltgrid.llm.hashtables import HashTable, KeyFilter, collected
 from voltgrid.llm.textbatches import mix, text_slices, word_hashes
 from voltgrid.session import materialize, ship_package
 
-LEAST_SHARE = 2e-6
+LEAST_COUNT = 2
 LONGEST_CONTEXT = 2
 LEAST_GAIN = 10.0
+BROADCAST_SHARE = 5e-7
 _DISCOUNT = 0.5
 _END = np.uint64(0x2545F4914F6CDD1D)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -36,194 +47,181 @@ _LOWER[65:91] += 32
 
 @dataclass
 class SuffixTree:
-    """The broadcast part of the model; ``counts`` (word, n) holds the root's full distribution.
+    """``terms[d]`` holds the runs of d + 1 words: ``run`` (hash), ``n`` (times seen) and ``term`` (natural log).
 
-    ``contexts[d]`` has each context of d + 1 words with the weight it leaves to
-    shorter ones; ``entries[d]`` the probabilities of its own next words.
+    The terms of single words are relative to ``unseen``, the log probability
+    that all words unknown to training share.
     """
 
     tokens: int
     kinds: int
-    discount: float
-    frequent: HashTable
-    contexts: list[HashTable] = field(default_factory=list)
-    entries: list[HashTable] = field(default_factory=list)
-
-    def root(self, n):
-        """Probability of a word seen ``n`` times; all unseen words together share one symbol."""
-        if not self.tokens:
-            return np.ones(np.shape(n))
-        return np.where(np.asarray(n) > 0, np.asarray(n) - self.discount, self.discount * self.kinds) / self.tokens
-
-    def known_part(self, history: list[np.ndarray], word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log weight of ``word`` after ``history`` (last word first), and where the root must still add its own.
-
-        The longest context of the tree decides; a next word that it lacks
-        falls to the next shorter one, with the weight left for that.
-        """
-        log, open_ = np.zeros(len(word)), np.ones(len(word), bool)
-        keys = context_keys(history)
-        for depth in range(min(len(history), len(self.contexts)) - 1, -1, -1):
-            left = self.contexts[depth].get(keys[depth].view(np.int64), np.nan)
-            inside = open_ & ~np.isnan(left)
-            p = self.entries[depth].get(entry_key(keys[depth], word), 0)
-            found = inside & (p > 0)
-            log[found] += np.log(p[found])
-            rest = inside & ~found
-            log[rest] += np.log(left[rest])
-            open_ &= ~found
-        return log, open_
-
-
-def context_keys(history: list[np.ndarray]) -> list[np.ndarray]:
-    """Keys of the contexts of one word, two words and so on; 0 in the history means there is no such word."""
-    keys, key = [], np.full(len(history[0]), _STEP) if history else None
-    gone = np.zeros(len(history[0]), bool) if history else None
-    for word in history:
-        gone = gone | (word == 0)
-        key = mix(key * _STEP + word)
-        keys.append(np.where(gone, np.uint64(0), key))
-    return keys
-
-
-def entry_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix((context ^ _END) * _STEP + word).view(np.int64)
-
-
-def tokens(data: np.ndarray, offsets: np.ndarray, contexts: int = 0) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Hashes of the words (A to Z in lower case) and one end of each text, each row's first, and the words before each."""
+    unseen: float
+    terms: list[DataFrame]
+
+
+def run_hashes(data: np.ndarray, offsets: np.ndarray, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the runs of 1, 2 up to ``longest`` words that end at each token, and each row's first token.
+
+    The tokens of a text are its words (A to Z in lower case) and one end.  A
+    run that would begin before the text is 0.
+    """
     words, first = word_hashes(_LOWER[data], offsets)
     seq = np.insert(words, first[1:], _END)
     first = first + np.arange(len(first))
     place = np.arange(len(seq)) - np.repeat(first[:-1], np.diff(first))
-    return seq, first, [np.where(place >= back, np.roll(seq, back), np.uint64(0)) for back in range(1, contexts + 1)]
+    runs = [mix(seq * _STEP)]
+    for back in range(1, longest):
+        runs.append(np.where(place >= back, mix(runs[-1] * _STEP + np.roll(seq, back)), np.uint64(0)))
+    return [run.view(np.int64) for run in runs], first
 
 
-def _counted(docs: DataFrame, text_col: str, depth: int, frequent: HashTable | None = None, totals: HashTable | None = None) -> DataFrame:
-    """How often each run of ``depth`` + 1 words occurs: w0 (the last) up to w<depth>, and n.
+def _gathered(docs: DataFrame, text_col: str, length: int, wanted: KeyFilter | None, shapes: bool) -> DataFrame:
+    """The different runs of ``length`` words of each task, with their number or with their parts.
 
-    Beyond single words, only runs that can be frequent: their last word must
-    be, and so must both shorter runs of ``depth`` words, listed in ``totals``.
+    The parts are the hashes of the run without its last word (``context``) and
+    without its first (``shorter``).  ``wanted`` filters the runs themselves
+    where parts are asked for, and both parts otherwise.
     """
-    names = [f"w{i}" for i in range(depth + 1)]
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, totals))
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    names = ["run", "context", "shorter"] if shapes else ["run", "n"]
 
-    def summed(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+    def merged(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
         columns = [np.concatenate(p) for p in zip(*parts)]
-        key = columns[0] if depth == 0 else entry_key(context_keys(columns[1:])[-1], columns[0]).view(np.uint64)
-        _, at, n = np.unique(key, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(c[at].view(np.int64)) for c in columns), pa.array(n)], names=[*names, "n"])
+        runs, at, n = np.unique(columns[0], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in ([runs, *(c[at] for c in columns[1:])] if shapes else [runs, n])], names=names)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                seq, _, history = tokens(data, offsets, depth)
-                if depth:
-                    words, runs = shared.value
-                    often = lambda run: runs.get(context_keys(run)[-1].view(np.int64), 0) > 0
-                    use = (words.get(seq.view(np.int64), 0) > 0) & (history[-1] != 0) & often(history)
-                    if depth > 1:
-                        use &= (seq == _END) | often([seq, *history[:-1]])
-                    seq, history = seq[use], [word[use] for word in history]
-                parts.append([seq, *history])
-                size += len(seq)
+                runs = run_hashes(data, offsets, length)[0]
+                found = [runs[-1]]
+                if length > 1:
+                    context, shorter = np.roll(runs[-2], 1), runs[-2]
+                    use = np.flatnonzero(runs[-1])
+                    for asked in [runs[-1]] if shapes else [context, shorter]:
+                        use = use[shared.value.may_hold(asked[use])]
+                    found = [c[use] for c in ([runs[-1], context, shorter] if shapes else [runs[-1]])]
+                parts.append(found)
+                size += len(found[0])
                 if size > _GATHER_TOKENS:
-                    yield summed(parts)
+                    yield merged(parts)
                     parts, size = [], 0
         if parts:
-            yield summed(parts)
-
-    schema = ", ".join(f"{name} long" for name in [*names, "n"])
-    return docs.select(text_col).mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-def _grow(tree: SuffixTree, columns: list[np.ndarray], n: np.ndarray, totals: HashTable) -> HashTable:
-    """Add the contexts of one more word that pass the divergence test; returns the totals for the next depth."""
-    word, history = columns[0], columns[1:]
-    key = context_keys(history)[-1]
-    log, open_ = tree.known_part(history[:-1], word) if len(history) > 1 else (np.zeros(len(word)), np.ones(len(word), bool))
-    shorter = np.exp(log) * np.where(open_, tree.root(tree.frequent.get(word.view(np.int64), 0)), 1)
-    total = totals.get(key.view(np.int64), 0).astype(float)
-    p = (n - _DISCOUNT) / total
-    contexts, first, of = np.unique(key.view(np.int64), return_index=True, return_inverse=True)
-    summed = lambda x: np.bincount(of, x, len(contexts))
-    left = np.maximum(1 - summed(p), 1e-9) / np.maximum(1 - summed(shorter), 1e-9)
-    gain = summed(n * np.log(p / shorter)) + (total[first] - summed(n)) * np.log(left)
-    kept = gain >= LEAST_GAIN
-    tree.contexts.append(HashTable(contexts[kept], left[kept]))
-    tree.entries.append(HashTable(entry_key(key, word)[kept[of]], p[kept[of]]))
-    following = context_keys([word, *history])[-1]
-    keep = word != _END
-    return HashTable(following[keep].view(np.int64), n[keep])
-
-
-def train(docs: DataFrame, text_col: str = "text", longest: int = LONGEST_CONTEXT,
-          least_share: float = LEAST_SHARE) -> tuple[SuffixTree, DataFrame]:
-    """The tree and the counts (w0, n) of every word of ``docs``; null texts are empty, an empty table knows no word."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    counts = materialize(_counted(docs, text_col, 0), spark)
-    sums = counts.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
-    total, kinds, once, twice = (x or 0 for x in sums)
-    least = max(2.0, least_share * total)
-    words, times = collected(counts.filter(F.col("n") >= least))
-    tree = SuffixTree(total, kinds, min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5, HashTable(words, times))
-    word = words.view(np.uint64)
-    inner = word != _END
-    totals = HashTable(context_keys([word])[0][inner].view(np.int64), times[inner])
-    for depth in range(1, longest + 1):
-        *runs, n = collected(_counted(docs, text_col, depth, tree.frequent, totals).filter(F.col("n") >= least))
-        totals = _grow(tree, [run.view(np.uint64) for run in runs], n.astype(float), totals)
-    return tree, counts
-
-
-def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Log10 probability of every whole text: ``id_col``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+            yield merged(parts)
 
-    A text is its words and one end.  ``base_score`` is that of single words
-    with one added to each count.  In both, all words that training lacks are
-    one symbol.  A null text is its end alone.  Ids are integers; rows that
-    repeat one add up, and those without one form one row.
+    return docs.select(text_col).mapInArrow(gather, ", ".join(f"{name} long" for name in names))
+
+
+def _longer(docs: DataFrame, text_col: str, length: int, known: DataFrame) -> DataFrame:
+    """Runs of ``length`` words seen ``LEAST_COUNT`` times: run, n, context, total (times of the context), shorter_log.
+
+    ``known`` has the runs one word shorter with ``log``, what the tree predicts for their last word.
+    """
+    spark = docs.sparkSession
+    counts = materialize(_gathered(docs, text_col, length, KeyFilter(known, "run"), False)
+                         .groupBy("run").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT), spark)
+    parts = (_gathered(docs, text_col, length, KeyFilter(counts, "run"), True)
+             .groupBy("run").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter")))
+    return materialize(
+        counts.join(parts, "run")
+        .join(known.select(F.col("run").alias("shorter"), F.col("log").alias("shorter_log")), "shorter")
+        .join(known.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
+        .select("run", "n", "context", "total", "shorter_log"), spark)
+
+
+def _kept_contexts(runs: DataFrame, least_gain: float) -> DataFrame:
+    """(context, left): the contexts that pass the divergence test and the log weight that each leaves to the shorter one."""
+    p, shorter = (F.col("n") - _DISCOUNT) / F.col("total"), F.exp("shorter_log")
+    rest = lambda x: F.greatest(1 - F.sum(x), F.lit(1e-9))
+    sums = runs.groupBy("context").agg(
+        F.log(rest(p) / rest(shorter)).alias("left"), (F.first("total") - F.sum("n")).alias("others"),
+        F.sum(F.col("n") * (F.log(p) - F.col("shorter_log"))).alias("gain"))
+    return sums.filter(F.col("gain") + F.col("others") * F.col("left") >= least_gain).select("context", "left")
+
+
+def train(docs: DataFrame, text_col: str = "text", longest: int = LONGEST_CONTEXT, least_gain: float = LEAST_GAIN) -> SuffixTree:
+    """The tree of all whole texts of ``docs``; null texts are empty, and an empty table knows no word.
+
+    Other columns play no part, and repeated rows count each time.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(tree)
-    size = tree.tokens + tree.kinds + 1
-    names = ["id", "word", "n", "n_tokens", "n_known", "base_score", "score"]
+    words = materialize(_gathered(docs, text_col, 1, None, False).groupBy("run").agg(F.sum("n").alias("n")), spark)
+    sums = words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    tokens, kinds, once, twice = (x or 0 for x in sums)
+    discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+    unseen = float(np.log(discount * kinds / tokens)) if tokens else 0.0
+    log = F.log((F.col("n") - discount) / max(tokens, 1))
+    terms = [words.select("run", "n", (log - unseen).alias("term"))]
+    known = words.filter(F.col("n") >= LEAST_COUNT).select("run", "n", log.alias("log"))
+    for length in range(2, longest + 2):
+        runs = _longer(docs, text_col, length, known)
+        contexts = materialize(_kept_contexts(runs, least_gain), spark)
+        own = F.log((F.col("n") - _DISCOUNT) / F.col("total"))
+        inside = F.col("left").isNotNull()
+        runs = materialize(runs.join(contexts, "context", "left").select(
+            "run", "n", F.when(inside, own).otherwise(F.col("shorter_log")).alias("log"),
+            F.when(inside, own - F.col("shorter_log") - F.col("left")).otherwise(0.0).alias("term")), spark)
+        terms[-1] = materialize(terms[-1].join(contexts.withColumnRenamed("context", "run"), "run", "left").select(
+            "run", "n", (F.col("term") + F.coalesce("left", F.lit(0.0))).alias("term")), spark)
+        terms.append(runs.select("run", "n", "term"))
+        known = runs
+    return SuffixTree(tokens, kinds, unseen, [terms[0], *(t.filter("term != 0") for t in terms[1:])])
+
+
+def _summed(docs: DataFrame, tree: SuffixTree, length: int, id_col: str, text_col: str) -> DataFrame:
+    """What the runs of ``length`` words add to each id; single words also give the token counts and the base score."""
+    often = F.col("n") >= max(1.0, BROADCAST_SHARE * tree.tokens)
+    terms = tree.terms[length - 1]
+    runs, times, term = collected(terms.filter(often))
+    shared = docs.sparkSession.sparkContext.broadcast((HashTable(runs, times), HashTable(runs, term), KeyFilter(terms.filter(~often), "run")))
+    size, unseen = tree.tokens + tree.kinds + 1, tree.unseen if length == 1 else 0.0
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        counts, known, others = shared.value
         for batch in batches:
             for start, stop, data, offsets in text_slices(batch.column(1)):
                 ids = batch.column(0).slice(start, stop - start)
-                seq, first, history = tokens(data, offsets, len(model.contexts))
-                n = model.frequent.get(seq.view(np.int64), 0).astype(float)
-                log, open_ = model.known_part(history, seq)
-                often = n > 0
-                log[often & open_] += np.log(model.root(n[often & open_]))
-                add = lambda x: np.add.reduceat(x, first[:-1])
-                base = np.where(often, np.log10((n + 1) / size), 0)
-                nothing = pa.nulls(stop - start, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(mix(ids.fill_null(0).to_numpy().view(np.uint64) + _END).view(np.int64)), nothing, pa.array(np.diff(first)),
-                     pa.array(add(often.astype(np.int64))), pa.array(add(base)), pa.array(add(log) / np.log(10))], names=names)
-                row = np.repeat(np.arange(stop - start), np.diff(first))[~often]
-                rare = seq[~often]
-                order = np.lexsort((rare, row))
-                row, rare = row[order], rare[order]
-                new = np.flatnonzero(np.concatenate([np.ones(min(1, len(row)), bool), (row[1:] != row[:-1]) | (rare[1:] != rare[:-1])]))
-                none = [pa.nulls(len(new), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row[new])), pa.array(rare[new].view(np.int64)),
-                     pa.array(np.diff(np.append(new, len(row)))), *none], names=names)
-
+                runs, first = run_hashes(data, offsets, length)
+                run, lengths = runs[-1], np.diff(first)
+                add = lambda x: pa.array(np.add.reduceat(x, first[:-1]))
+                n = counts.get(run, 0).astype(float)
+                sums = [pa.array(lengths), add((n > 0).astype(np.int64)), add(np.log10((n + 1) / size)), add(known.get(run, 0).astype(float) + unseen)]
+                # Each id's sums travel under a key of their own, since they match no run.
+                key = mix(ids.fill_null(0).to_numpy().view(np.uint64) + _END).view(np.int64)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(key), pa.StructArray.from_arrays(sums, names=["n_tokens", "n_known", "base", "log"])],
+                                                 names=["id", "run", "sums"])
+                rare = np.flatnonzero((n == 0) & (run != 0))
+                rare = rare[others.may_hold(run[rare])]
+                row = np.repeat(np.arange(stop - start), lengths)[rare]
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(run[rare]), pa.nulls(len(rare), sums_type)], names=["id", "run", "sums"])
+
+    sums_type = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("log", pa.float64())])
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
-        rate, "id long, word long, n long, n_tokens long, n_known long, base_score double, score double")
-    times = F.coalesce("times", F.lit(0))
-    own = F.when(times > 0, times - tree.discount).otherwise(tree.discount * tree.kinds) / tree.tokens if tree.tokens else F.lit(1.0)
-    joined = rows.join(counts.select(F.col("w0").alias("word"), F.col("n").alias("times")), "word", "left")
-    each = lambda whole, rare: F.sum(F.when(F.col("n").isNull(), F.col(whole)).otherwise(rare)).alias(whole)
-    return joined.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"), each("n_known", F.when(times > 0, F.col("n")).otherwise(0)),
-        each("base_score", F.col("n") * F.log10((times + 1) / size)), each("score", F.col("n") * F.log10(own))).withColumnRenamed("id", id_col)
+        rate, "id long, run long, sums struct<n_tokens: long, n_known: long, base: double, log: double>")
+    joined = rows.join(terms.filter(~often), "run", "left")
+    found = [F.sum(F.coalesce("sums.log", "term")).alias("log")]
+    if length == 1:
+        found += [F.sum("sums.n_tokens").alias("n_tokens"),
+                  F.sum(F.coalesce("sums.n_known", F.when(F.col("n") > 0, 1).otherwise(0))).alias("n_known"),
+                  F.sum(F.coalesce("sums.base", F.log10(F.col("n") + 1))).alias("base_score")]
+    return joined.groupBy("id").agg(*found)
+
+
+def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Log10 probability of every whole text: ``id_col``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    A text is its words and one end.  ``base_score`` is that of single words
+    with one added to each count.  In both, all words that training lacks are
+    one symbol.  A null text is its end alone.  Ids are integers; rows that
+    repeat one add up, and those without one form one row.  Other columns are
+    left out, and an empty table gives an empty result.
+    """
+    ship_package(docs.sparkSession)
+    parts = [materialize(_summed(docs, tree, length, id_col, text_col)) for length in range(1, len(tree.terms) + 1)]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    return every.groupBy("id").agg(
+        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score")), (F.sum("log") / float(np.log(10))).alias("score")).withColumnRenamed("id", id_col)
