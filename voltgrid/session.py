@@ -12,8 +12,9 @@ import os
 import tempfile
 import time
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.voltgrid.outputDir"
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -123,6 +124,9 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+_WRITTEN: WeakKeyDictionary = WeakKeyDictionary()
+
+
 def materialize(df, spark: SparkSession | None = None):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -139,4 +143,14 @@ def materialize(df, spark: SparkSession | None = None):
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned in this run, once nothing reads them any more."""
+    for table in tables:
+        sc = table.sparkSession.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
