@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltgrid.session import discard, materialize
+
 
 def collected(df: DataFrame) -> list[np.ndarray]:
     """The columns of a table of proven size, brought to the driver as numpy arrays."""
@@ -40,12 +42,14 @@ class KeyFilter:
     asks must still join with the table.
     """
 
-    BITS = 27
+    BITS = 26
 
     def __init__(self, hashes: DataFrame, column: str):
         place = F.col(column).bitwiseAND((1 << self.BITS) - 1)
-        at, bits = collected(hashes.select(place.alias("place")).groupBy(F.expr("shiftright(place, 6)").alias("at"))
-                             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")))
+        words = materialize(hashes.select(place.alias("place")).groupBy(F.expr("shiftright(place, 6)").alias("at"))
+                            .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")))
+        at, bits = collected(words)
+        discard(words)
         self.words = np.zeros(1 << (self.BITS - 6), np.uint64)
         self.words[at] = bits.view(np.uint64)
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from voltgrid.llm.hashtables import HashTable, KeyFilter, collected
 from voltgrid.llm.textbatches import mix, text_slices, word_hashes
-from voltgrid.session import materialize, ship_package
+from voltgrid.session import discard, materialize, ship_package
 
 LEAST_COUNT = 2
 LONGEST_CONTEXT = 2
@@ -80,7 +80,7 @@ def _gathered(docs: DataFrame, text_col: str, length: int, wanted: KeyFilter | N
 
     The parts are the hashes of the run without its last word (``context``) and
     without its first (``shorter``).  ``wanted`` filters the runs themselves
-    where parts are asked for, and both parts otherwise.
+    where parts are asked for, and otherwise both parts of each, if it is given.
     """
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
     names = ["run", "context", "shorter"] if shapes else ["run", "n"]
@@ -99,7 +99,7 @@ def _gathered(docs: DataFrame, text_col: str, length: int, wanted: KeyFilter | N
                 if length > 1:
                     context, shorter = np.roll(runs[-2], 1), runs[-2]
                     use = np.flatnonzero(runs[-1])
-                    for asked in [runs[-1]] if shapes else [context, shorter]:
+                    for asked in [runs[-1]] if shapes else [context, shorter] if shared.value else []:
                         use = use[shared.value.may_hold(asked[use])]
                     found = [c[use] for c in ([runs[-1], context, shorter] if shapes else [runs[-1]])]
                 parts.append(found)
@@ -113,31 +113,17 @@ def _gathered(docs: DataFrame, text_col: str, length: int, wanted: KeyFilter | N
     return docs.select(text_col).mapInArrow(gather, ", ".join(f"{name} long" for name in names))
 
 
-def _longer(docs: DataFrame, text_col: str, length: int, known: DataFrame) -> DataFrame:
-    """Runs of ``length`` words seen ``LEAST_COUNT`` times: run, n, context, total (times of the context), shorter_log.
-
-    ``known`` has the runs one word shorter with ``log``, what the tree predicts for their last word.
-    """
-    spark = docs.sparkSession
-    counts = materialize(_gathered(docs, text_col, length, KeyFilter(known, "run"), False)
-                         .groupBy("run").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT), spark)
-    parts = (_gathered(docs, text_col, length, KeyFilter(counts, "run"), True)
-             .groupBy("run").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter")))
-    return materialize(
-        counts.join(parts, "run")
-        .join(known.select(F.col("run").alias("shorter"), F.col("log").alias("shorter_log")), "shorter")
-        .join(known.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
-        .select("run", "n", "context", "total", "shorter_log"), spark)
-
-
-def _kept_contexts(runs: DataFrame, least_gain: float) -> DataFrame:
-    """(context, left): the contexts that pass the divergence test and the log weight that each leaves to the shorter one."""
-    p, shorter = (F.col("n") - _DISCOUNT) / F.col("total"), F.exp("shorter_log")
-    rest = lambda x: F.greatest(1 - F.sum(x), F.lit(1e-9))
+def _kept_contexts(runs: DataFrame, known: DataFrame, least_gain: float) -> DataFrame:
+    """The contexts that pass the divergence test: context, total (times seen) and left, the log weight for the shorter one."""
+    n = F.col("n")
     sums = runs.groupBy("context").agg(
-        F.log(rest(p) / rest(shorter)).alias("left"), (F.first("total") - F.sum("n")).alias("others"),
-        F.sum(F.col("n") * (F.log(p) - F.col("shorter_log"))).alias("gain"))
-    return sums.filter(F.col("gain") + F.col("others") * F.col("left") >= least_gain).select("context", "left")
+        F.sum("n").alias("found"), F.sum(n - _DISCOUNT).alias("own"), F.sum(F.exp("shorter_log")).alias("shorter"),
+        F.sum(n * (F.log(n - _DISCOUNT) - F.col("shorter_log"))).alias("gain"))
+    rest = lambda x: F.greatest(1 - x, F.lit(1e-9))
+    total, found = F.col("total"), F.col("found")
+    sums = sums.join(known.select(F.col("run").alias("context"), F.col("n").alias("total")), "context").withColumn(
+        "left", F.log(rest(F.col("own") / total) / rest(F.col("shorter"))))
+    return sums.filter(F.col("gain") - found * F.log(total) + (total - found) * F.col("left") >= least_gain).select("context", "total", "left")
 
 
 def train(docs: DataFrame, text_col: str = "text", longest: int = LONGEST_CONTEXT, least_gain: float = LEAST_GAIN) -> SuffixTree:
@@ -153,20 +139,30 @@ def train(docs: DataFrame, text_col: str = "text", longest: int = LONGEST_CONTEX
     discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
     unseen = float(np.log(discount * kinds / tokens)) if tokens else 0.0
     log = F.log((F.col("n") - discount) / max(tokens, 1))
-    terms = [words.select("run", "n", (log - unseen).alias("term"))]
-    known = words.filter(F.col("n") >= LEAST_COUNT).select("run", "n", log.alias("log"))
+    own, known = words.select("run", "n", (log - unseen).alias("term")), words.filter(F.col("n") >= LEAST_COUNT).withColumn("log", log)
+    terms, stored, repeated = [], words, None
     for length in range(2, longest + 2):
-        runs = _longer(docs, text_col, length, known)
-        contexts = materialize(_kept_contexts(runs, least_gain), spark)
-        own = F.log((F.col("n") - _DISCOUNT) / F.col("total"))
-        inside = F.col("left").isNotNull()
-        runs = materialize(runs.join(contexts, "context", "left").select(
-            "run", "n", F.when(inside, own).otherwise(F.col("shorter_log")).alias("log"),
-            F.when(inside, own - F.col("shorter_log") - F.col("left")).otherwise(0.0).alias("term")), spark)
-        terms[-1] = materialize(terms[-1].join(contexts.withColumnRenamed("context", "run"), "run", "left").select(
-            "run", "n", (F.col("term") + F.coalesce("left", F.lit(0.0))).alias("term")), spark)
-        terms.append(runs.select("run", "n", "term"))
-        known = runs
+        # Runs seen often enough, then their parts and what the tree so far predicts for their last word.
+        counts = materialize(_gathered(docs, text_col, length, repeated, False)
+                             .groupBy("run").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT), spark)
+        repeated = KeyFilter(counts, "run")
+        parts = (_gathered(docs, text_col, length, repeated, True)
+                 .groupBy("run").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter")))
+        runs = materialize(counts.join(parts, "run").join(known.select(F.col("run").alias("shorter"), F.col("log").alias("shorter_log")), "shorter")
+                           .select("run", "n", "context", F.col("shorter_log").cast("float").alias("shorter_log")), spark)
+        discard(counts)
+        contexts = materialize(_kept_contexts(runs, known, least_gain), spark)
+        left = contexts.select(F.col("context").alias("run"), F.lit(0).alias("n"), F.col("left").alias("term"))
+        terms.append(materialize(own.union(left).groupBy("run").agg(
+            F.sum("n").alias("n"), F.sum("term").cast("float").alias("term")), spark))
+        log = F.log((F.col("n") - _DISCOUNT) / F.col("total"))
+        following = materialize(runs.join(contexts, "context", "left").select(
+            "run", "n", F.coalesce(log, "shorter_log").cast("float").alias("log"),
+            F.coalesce(log - F.col("shorter_log") - F.col("left"), F.lit(0.0)).cast("float").alias("term")), spark)
+        discard(runs, contexts, stored)
+        stored = known = following
+        own = following.select("run", "n", "term")
+    terms.append(own)
     return SuffixTree(tokens, kinds, unseen, [terms[0], *(t.filter("term != 0") for t in terms[1:])])
 
 
