@@ -40,7 +40,7 @@ BROADCAST_SHARE = 5e-7
 _DISCOUNT = 0.5
 _END = np.uint64(0x2545F4914F6CDD1D)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_GATHER_TOKENS = 4_000_000
+_GATHER_TOKENS = 1_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -87,8 +87,12 @@ def _gathered(docs: DataFrame, text_col: str, length: int, wanted: KeyFilter | N
 
     def merged(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
         columns = [np.concatenate(p) for p in zip(*parts)]
-        runs, at, n = np.unique(columns[0], return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in ([runs, *(c[at] for c in columns[1:])] if shapes else [runs, n])], names=names)
+        if shapes:
+            runs, at = np.unique(columns[0], return_index=True)
+            columns = [runs, *(c[at] for c in columns[1:])]
+        else:
+            columns = np.unique(columns[0], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
