@@ -4,7 +4,7 @@ profiles, missingness and Welch's t-test.
 Everything is an aggregate or a join of tiny per-group tables; the only
 Python is the Student t tail probability, evaluated on the few aggregate rows.
 Exact quantiles use ``percentile`` (linear between order statistics at rank
-q(n-1)); ``percentile_approx`` serves inputs too large for exact quantiles.
+q(n-1)), or narrowing passes where a group is too large for one task.
 """
 
 from __future__ import annotations
@@ -18,27 +18,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltgrid.operators.broadcast import checked_broadcast
+from voltgrid.operators.quantiles import exact_quantiles
 from voltgrid.session import ship_package
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 
 
-def box_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def box_stats(df: DataFrame, by: Sequence[str], value: str, large_groups: bool = False) -> DataFrame:
     """Box-plot statistics of ``value``'s non-NULL values per group.
 
     n, quartiles (linear), whisker_low (smallest value >= q1 - 1.5 IQR),
     whisker_high (largest value <= q3 + 1.5 IQR) and the number of values
-    outside the whiskers.  Groups without values give no row.
+    outside the whiskers.  Groups without values give no row.  With
+    ``large_groups`` no task holds all values of a group, at the cost of a few
+    more passes.
     """
+    if not by:
+        raise ValueError("box_stats needs at least one grouping column")
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    quart = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("_v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quarters = [0.25, 0.5, 0.75]
+    if large_groups:
+        quart = exact_quantiles(vals, by, "_v", quarters).withColumnRenamed("quantiles", "_q")
+    else:
+        quart = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", F.array(*map(F.lit, quarters))).alias("_q"))
+    quart = quart.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumns({"_lo": F.col("q1") - 1.5 * iqr, "_hi": F.col("q3") + 1.5 * iqr})
-    if not by:
-        raise ValueError("box_stats needs at least one grouping column")
     joined = vals.join(checked_broadcast(fences), list(by), "inner")
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     agg = joined.groupBy(*by).agg(

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from voltgrid import feeds as fd
 from voltgrid.feeds import Feed
+from voltgrid.operators.stats import box_stats
 from voltgrid.plans.output import RunOutput
+from voltgrid.session import materialize
 from voltgrid.sources.reports import (
     bind_feed_lines,
     market_catalog,
@@ -112,6 +114,13 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_header_drift(market_catalog(lines), fd.FEEDS)
 
 
+def interval_price_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of the five-minute dispatch price per region, over all intervals: daily means hide the spikes."""
+    lines = read_table(spark, data_dir, "report_lines")
+    rows = bind_feed_lines(lines, market_catalog(lines, (fd.DISPATCH_PRICE.dataset,)), fd.DISPATCH_PRICE)
+    return box_stats(materialize(rows.select("REGIONID", "RRP")), ["REGIONID"], "RRP", large_groups=True)
+
+
 def report_file_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw report file classified by dataset, month, role and extension."""
     return route_report_files(read_table(spark, data_dir, "report_lines"))
