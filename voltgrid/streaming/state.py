@@ -9,6 +9,8 @@ time order:
   partials (a batch counts only once this folder holds ``_SUCCESS``);
 * ``snapshot/batch=<id>/month=<yyyy-MM>``: the months of the output table that
   the batch changed;
+* ``touched/batch=<id>``: the groups of the table that the batch replaced, for jobs
+  that build on the table;
 * ``manifest/batch=<id>``: which batch holds each month of the table.  Writing
   it makes a new version of the table current; unchanged months stay where they are.
 
@@ -128,8 +130,15 @@ class BatchFolders:
         changed = {row[0] for row in touched.select(month).distinct().collect()}
         old = self._table({m: b for m, b in held.items() if m in changed})
         fresh = rows if old is None else old.join(touched, touched.columns, "left_anti").unionByName(rows)
+        self.write(touched, "touched", batch)
         path = self.write(fresh.withColumn("month", month).repartition("month"), "snapshot", batch, ["month"])
         names = [status.getPath().getName() for status in self._fs.listStatus(self._path(path))]
         written = {name.removeprefix("month="): batch for name in names if name.startswith("month=")}
         months = {m: b for m, b in held.items() if m not in changed} | written
         self.write(self.spark.createDataFrame(list(months.items()), "month string, batch string").coalesce(1), "manifest", batch)
+
+    def touched_after(self, moment: str | None) -> DataFrame | None:
+        """Groups replaced by the versions made after the batch id ``moment`` (None: by all versions)."""
+        later = [b for b in self.batches("manifest") if moment is None or b.split("~")[-1] > moment]
+        groups = self.read("touched", later)
+        return None if groups is None else groups.drop("batch").distinct()
