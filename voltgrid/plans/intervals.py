@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltgrid import feeds as fd
@@ -57,11 +57,71 @@ def interval_panel(prices: DataFrame, demand: DataFrame, outages: DataFrame) ->
     return counted.filter("interval").select(*KEYS, "RRP", "TOTALDEMAND", "OutageCount", "SubstationCount")
 
 
-def run_interval_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job from the raw tables to the five-minute regional panel (written)."""
+def interval_gaps(readings: DataFrame, minutes: int = 5) -> DataFrame:
+    """Stretches of more than ``minutes`` without a reading, per feed and REGIONID.
+
+    A region has one distinct reading per interval at most, so a series stays
+    small however often its lines are repeated.
+    """
+    series = Window.partitionBy("feed", "REGIONID").orderBy("SETTLEMENTDATE")
+    steps = F.timestamp_diff("SECOND", "LastBefore", "FirstAfter") / (60 * minutes)
+    return (readings.filter("SETTLEMENTDATE is not null").select("feed", "REGIONID", "SETTLEMENTDATE").distinct()
+            .select("feed", "REGIONID", F.lag("SETTLEMENTDATE").over(series).alias("LastBefore"), F.col("SETTLEMENTDATE").alias("FirstAfter"))
+            .filter(steps > 1).withColumn("MissingIntervals", F.ceil(steps) - 1))
+
+
+def event_study(prices: DataFrame, demand: DataFrame, outages: DataFrame, hours: int = 48) -> DataFrame:
+    """Mean price and demand per region in each hour from ``hours`` before to ``hours`` after the start of outages.
+
+    Outages of a region that start together are one event.  Every interval is
+    paired with every event whose window holds it, without making the pairs:
+    intervals at the same minute of their hours split time into the same whole
+    hours, so events are counted per such hour and the counts weigh the readings.
+    """
+    keys = ["RegionID", "second", "hour"]
+    fill = lambda df: df.select(*KEYS, *[(F.col(c) if c in df.columns else F.lit(None).cast("double")).alias(c) for c in ("RRP", "TOTALDEMAND")])
+    clock = lambda c: F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
+    intervals = materialize(fill(prices).union(fill(demand)).groupBy(*KEYS).agg(F.avg("RRP").alias("RRP"), F.avg("TOTALDEMAND").alias("TOTALDEMAND"))
+                            .select(F.col("REGIONID").alias("RegionID"), F.pmod(clock("SETTLEMENTDATE"), F.lit(3600)).alias("second"),
+                                    F.floor(clock("SETTLEMENTDATE") / 3600).alias("hour"), "RRP", "TOTALDEMAND"))
+    # At most 3600 values, and 12 where all readings keep to the five-minute grid.
+    seconds = intervals.agg(F.collect_set("second")).scalar()
+    starts = outages.filter("RegionID is not null and STARTTIME is not null").select("RegionID", clock("STARTTIME").alias("start")).distinct()
+    events = (starts.select("RegionID", "start", F.explode(seconds).alias("second"))
+              .groupBy("RegionID", "second", F.ceil((F.col("start") - F.col("second")) / 3600).alias("hour")).agg(F.count("*").alias("events")))
+    offsets = F.explode(F.sequence(F.lit(-hours), F.lit(hours - 1))).alias("HourOffset")
+    pairs = intervals.select("*", offsets).withColumn("hour", F.col("hour") - F.col("HourOffset")).join(events, keys)
+    mean = lambda c: F.try_divide(F.sum(F.col(c) * F.col("events")), F.sum(F.when(F.col(c).isNotNull(), F.col("events")))).alias(f"Mean{c}")
+    return pairs.groupBy("RegionID", "HourOffset").agg(F.sum("events").alias("PairCount"), mean("RRP"), mean("TOTALDEMAND"))
+
+
+def _price_and_demand(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = read_table(spark, data_dir, "report_lines")
     price, summary = replace(fd.DISPATCH_PRICE, measures=["RRP"]), replace(fd.REGION_SUMMARY, measures=["TOTALDEMAND"])
     catalog = market_catalog(lines, (price.dataset, summary.dataset))
-    outages = located_outages(read_table(spark, data_dir, "outage_detail"), read_table(spark, data_dir, "substation_gazetteer"))
-    panel = interval_panel(bind_feed_lines(lines, catalog, price), bind_feed_lines(lines, catalog, summary), outages)
+    return bind_feed_lines(lines, catalog, price), bind_feed_lines(lines, catalog, summary)
+
+
+def _outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return located_outages(read_table(spark, data_dir, "outage_detail"), read_table(spark, data_dir, "substation_gazetteer"))
+
+
+# Query entry points: each takes the session and the folder of input tables.
+
+def run_interval_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job from the raw tables to the five-minute regional panel (written)."""
+    panel = interval_panel(*_price_and_demand(spark, data_dir), _outages(spark, data_dir))
     return RunOutput(spark, "interval_panel").write(panel, "interval_panel")
+
+
+def run_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute intervals missing from the price and demand feeds, which make daily means rest on part of a day."""
+    feeds = zip((fd.DISPATCH_PRICE, fd.REGION_SUMMARY), _price_and_demand(spark, data_dir))
+    prices, demand = (rows.select(F.lit(feed.dataset).alias("feed"), "REGIONID", "SETTLEMENTDATE") for feed, rows in feeds)
+    return interval_gaps(prices.union(demand))
+
+
+def run_outage_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job from raw reports to the mean price and demand in each hour around the start of outages (written)."""
+    study = event_study(*_price_and_demand(spark, data_dir), _outages(spark, data_dir))
+    return RunOutput(spark, "outage_event_study").write(study, "event_study")

@@ -40,10 +40,11 @@ def data_rows(detail: DataFrame) -> DataFrame:
     })
 
 
-def clean_outages(detail: DataFrame, start: str = fd.STUDY_START, end: str = fd.STUDY_END) -> DataFrame:
+def clean_outages(detail: DataFrame, start: str = fd.STUDY_START, end: str = fd.STUDY_END, more: tuple = ()) -> DataFrame:
     """Data rows starting within the period (``end`` at midnight) with a usable substation id.
 
-    Ids keep their spaces; repeated rows are kept.
+    Ids keep their spaces; repeated rows are kept.  ``more`` names report
+    columns to keep as text beside the usual ones.
     """
     rows = data_rows(detail)
     lo = F.lit(f"{start} 00:00:00").cast("timestamp_ntz")
@@ -54,7 +55,7 @@ def clean_outages(detail: DataFrame, start: str = fd.STUDY_START, end: str = fd.
         & F.col("SUBSTATIONID").rlike(r"\S")
     )
     return kept.select(
-        *[F.col({"STARTTIME": "_start", "ENDTIME": "_end"}.get(c, c)).alias(c) for c in KEPT_COLUMNS]
+        *[F.col({"STARTTIME": "_start", "ENDTIME": "_end"}.get(c, c)).alias(c) for c in (*KEPT_COLUMNS, *more)]
     )
 
 

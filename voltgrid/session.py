@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import time
 import uuid
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +127,23 @@ def ship_package(spark: SparkSession) -> None:
 
 
 _WRITTEN: WeakKeyDictionary = WeakKeyDictionary()
+_CLEANUP_LOCK = threading.Lock()
+_CLEANUP_USERS: list = []
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession):
+    """Spark removes shuffle files after each write; the last of several threads restores the setting."""
+    with _CLEANUP_LOCK:
+        _CLEANUP_USERS.append(_CLEANUP_USERS[0] if _CLEANUP_USERS else spark.conf.get(SHUFFLE_CLEANUP_CONF))
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        with _CLEANUP_LOCK:
+            before = _CLEANUP_USERS.pop()
+            if not _CLEANUP_USERS:
+                spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
 def materialize(df, spark: SparkSession | None = None):
@@ -137,12 +156,8 @@ def materialize(df, spark: SparkSession | None = None):
     """
     spark = spark or df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/voltgrid-materialized/{uuid.uuid4().hex}"
-    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
-    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
-    try:
+    with _shuffle_cleanup(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     table = spark.read.parquet(path)
     _WRITTEN[table] = path
     return table

@@ -17,8 +17,10 @@ a full rebuild over everything that has arrived.
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +82,12 @@ def refresh_panel(spark: SparkSession, state_dir: str, lines: DataFrame, outages
     checkpoint_dir(spark)
     panel = BatchFolders(spark, state_dir)
     parts = {name: BatchFolders(spark, f"{panel.root}/{name}") for name in (*FEEDS, "outages", "weather")}
-    daily = {name: refresh_daily_feed(spark, lines, feed, parts[name].root) for name, feed in FEEDS.items()}
-    daily |= {name: _refresh_table(parts[name], fresh) for name, fresh in (("outages", outages), ("weather", weather))}
+    steps = {name: partial(refresh_daily_feed, spark, lines, feed, parts[name].root) for name, feed in FEEDS.items()}
+    steps |= {name: partial(_refresh_table, parts[name], fresh) for name, fresh in (("outages", outages), ("weather", weather))}
+    # The five tables don't depend on one another, and the small jobs of one leave most of a cluster idle.
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        daily = {name: step.result() for name, step in running.items()}
     version, held = panel.latest_snapshot()
     noted = [groups.toDF(*pn.KEYS) for st in parts.values() if (groups := st.touched_after(version)) is not None]
     touched = materialize(reduce(DataFrame.union, noted).dropna().distinct()) if noted else None
