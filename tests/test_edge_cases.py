@@ -15,7 +15,7 @@ from voltgrid.operators.fuzzy import best_match
 from voltgrid.operators.stats import t_two_sided_p
 from voltgrid.sources.archives import read_zipped_reports
 from voltgrid.streaming.incremental import refresh_daily_feed
-from voltgrid.streaming.incremental_panel import changed_keys
+from voltgrid.streaming.incremental_panel import row_changes
 from voltgrid.streaming.state import BatchFolders
 from voltgrid.streaming.streams import feed_batch
 
@@ -81,7 +81,7 @@ def test_a_value_that_moves_to_another_column_is_a_change(spark):
     schema = "Date int, RegionID string, a double, b double"
     old = spark.createDataFrame([(1, "x", 10.0, None), (2, "x", None, None)], schema)
     new = spark.createDataFrame([(1, "x", None, 10.0), (2, "x", None, None)], schema)
-    assert [tuple(r) for r in changed_keys(new, old).collect()] == [(1, "x")]
+    assert [tuple(r) for r in row_changes(old, new, ["a", "b"]).collect()] == [(1, "x", "update", None, 10.0)]
 
 
 def test_a_damaged_member_rejects_its_archive_alone(spark, tmp_path):
