@@ -53,6 +53,8 @@ def test_event_study_equals_all_pairs(spark):
     frame = lambda rows, name: spark.createDataFrame([(*k, v) for k, v in rows.items()], f"SETTLEMENTDATE timestamp_ntz, REGIONID string, {name} double")
     study = intervals.event_study(frame(prices, "RRP"), frame(demand, "TOTALDEMAND"), spark.createDataFrame(outages, "RegionID string, STARTTIME timestamp_ntz"))
     assert {tuple(r[:2]): tuple(r[2:]) for r in study.collect()} == want
+    # Readings and events grow with the reports, so no side of the join may pass through the driver.
+    assert "BroadcastHashJoin" not in study._jdf.queryExecution().executedPlan().toString()
 
 
 def test_gaps_between_readings(spark):

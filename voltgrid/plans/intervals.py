@@ -77,8 +77,8 @@ def event_study(prices: DataFrame, demand: DataFrame, outages: DataFrame, hours:
     paired with every event whose window holds it, without making the pairs:
     intervals at the same minute of their hours split time into the same whole
     hours, so events are counted per such hour and the counts weigh the readings.
+    Both sides meet by stretches of 2 * ``hours`` hours.
     """
-    keys = ["RegionID", "second", "hour"]
     fill = lambda df: df.select(*KEYS, *[(F.col(c) if c in df.columns else F.lit(None).cast("double")).alias(c) for c in ("RRP", "TOTALDEMAND")])
     clock = lambda c: F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
     intervals = materialize(fill(prices).union(fill(demand)).groupBy(*KEYS).agg(F.avg("RRP").alias("RRP"), F.avg("TOTALDEMAND").alias("TOTALDEMAND"))
@@ -89,8 +89,13 @@ def event_study(prices: DataFrame, demand: DataFrame, outages: DataFrame, hours:
     starts = outages.filter("RegionID is not null and STARTTIME is not null").select("RegionID", clock("STARTTIME").alias("start")).distinct()
     events = (starts.select("RegionID", "start", F.explode(seconds).alias("second"))
               .groupBy("RegionID", "second", F.ceil((F.col("start") - F.col("second")) / 3600).alias("hour")).agg(F.count("*").alias("events")))
-    offsets = F.explode(F.sequence(F.lit(-hours), F.lit(hours - 1))).alias("HourOffset")
-    pairs = intervals.select("*", offsets).withColumn("hour", F.col("hour") - F.col("HourOffset")).join(events, keys)
+    stretch = lambda hour: F.floor(hour / (2 * hours))
+    near = F.array_distinct(F.array(stretch(F.col("hour") - hours), stretch(F.col("hour") + hours - 1)))
+    events = events.select("RegionID", "second", F.col("hour").alias("start"), "events", F.explode(near).alias("stretch"))
+    offset = F.col("hour") - F.col("start")
+    # Merged, as both sides grow with the reports: neither is sent whole to every task.
+    pairs = (intervals.withColumn("stretch", stretch(F.col("hour"))).hint("merge").join(events, ["RegionID", "second", "stretch"])
+             .filter(offset.between(-hours, hours - 1)).withColumn("HourOffset", offset.cast("int")))
     mean = lambda c: F.try_divide(F.sum(F.col(c) * F.col("events")), F.sum(F.when(F.col(c).isNotNull(), F.col("events")))).alias(f"Mean{c}")
     return pairs.groupBy("RegionID", "HourOffset").agg(F.sum("events").alias("PairCount"), mean("RRP"), mean("TOTALDEMAND"))
 
