@@ -159,6 +159,8 @@ def test_resubmissions_link_in_both_directions(spark):
         spark, link("5", "0"), link("4", "0"), link("5", "6"), link("6", "5"), link("7", "7"), link("8", " "), link("8", None), link(None, "8")))
     assert by_key(groups, ["OUTAGEID"], "GroupID", "GroupSize", "Superseded") == {
         "4": ("4", 3, False), "5": ("4", 3, True), "6": ("4", 3, True), "7": ("7", 1, False), "8": ("8", 1, False)}
+    # Outages and groups grow with the report, so they aren't sent through the driver.
+    assert "BroadcastHashJoin" not in groups._jdf.queryExecution().executedPlan().toString()
 
 
 def test_reissued_prices_take_the_latest_change(spark):

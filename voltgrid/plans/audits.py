@@ -67,11 +67,11 @@ def resubmission_groups(detail: DataFrame) -> DataFrame:
         F.col("OUTAGEID").alias("a"), F.col("RESUBMITOUTAGEID").alias("b")).filter("a != b").distinct()
     links = materialize(links)
     linked = connected_components(links).withColumnRenamed("node", "OUTAGEID")
-    placed = materialize(rows.select("OUTAGEID").distinct().join(linked, "OUTAGEID", "left")
+    placed = materialize(rows.select("OUTAGEID").distinct().hint("merge").join(linked, "OUTAGEID", "left")
                          .withColumn("component", F.coalesce("component", "OUTAGEID")))
     groups = placed.groupBy("component").agg(F.min("OUTAGEID").alias("GroupID"), F.count("*").alias("GroupSize"))
     replaced = links.select(F.col("b").alias("OUTAGEID")).distinct().withColumn("Superseded", F.lit(True))
-    return placed.join(groups, "component").join(replaced, "OUTAGEID", "left").select(
+    return placed.hint("merge").join(groups, "component").hint("merge").join(replaced, "OUTAGEID", "left").select(
         "OUTAGEID", "GroupID", "GroupSize", F.coalesce("Superseded", F.lit(False)).alias("Superseded"))
 
 
