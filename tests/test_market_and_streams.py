@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from voltgrid import feeds as fd
 from voltgrid.plans import market, outages
 from voltgrid.sources.reports import bind_feed_lines, market_catalog, report_header_drift
-from voltgrid.sources.tables import read_table
+from voltgrid.sources.tables import BACKLOG_BATCHES, read_table, read_table_stream
 from voltgrid.streaming import incremental, streams
 
 # Made-up report files for the test: the second file reorders and adds
@@ -141,3 +141,12 @@ def test_outage_stream_equals_the_batch_job(spark, sf0001):
     _same_daily(got, want, ["Date", "RegionID"], "TotalDurationMinutes")
     _same_daily(got.withColumn("c", F.col("OutageCount").cast("double")),
                 want.withColumn("c", F.col("OutageCount").cast("double")), ["Date", "RegionID"], "c")
+
+
+def test_a_backlog_of_files_takes_few_batches(spark, tmp_path):
+    spark.range(40).repartition(10).write.parquet(str(tmp_path / "readings.parquet"))
+    sizes = []
+    query = (read_table_stream(spark, str(tmp_path), "readings").writeStream.foreachBatch(lambda df, i: sizes.append(df.count()))
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(sizes) == 40 and 1 < len(sizes) <= BACKLOG_BATCHES

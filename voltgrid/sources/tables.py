@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltgrid.session import table_path
 
+# A stream works off the files that wait for it in this many batches at most.
+BACKLOG_BATCHES = 4
 INPUT_TABLES = ("report_lines", "outage_detail", "weather_daily", "substation_gazetteer")
 
 
@@ -25,18 +27,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return df
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One input table read as a stream of its Parquet files.
 
     A table stored as a folder streams its files as they appear; a table
     stored as a single file streams from its folder, filtered to that name.
+    A batch takes ``max_files_per_trigger`` files, by default a fixed share of those
+    there now: every batch also reads the state of those before it, so with a
+    fixed number of files a backlog would take time with the square of its size.
     """
     path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name, spread=False).schema
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.getFileStatus(hpath).isDirectory():
+    folder = fs.getFileStatus(hpath).isDirectory()
+    waiting = len(fs.listStatus(hpath)) if folder else 1
+    files = max_files_per_trigger or max(1, -(-waiting // BACKLOG_BATCHES))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
+    if folder:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())

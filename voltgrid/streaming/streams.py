@@ -54,7 +54,7 @@ def feed_batch(spark: SparkSession, st: BatchFolders, feed: Feed, batch: DataFra
 
 
 def stream_daily_feed(spark: SparkSession, data_dir: str, feed: Feed, state_dir: str | None = None,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the feed's stream over every report line available now; return the daily table."""
     checkpoint_dir(spark)
     root = state_dir or new_run_dir(spark, f"stream_daily_{feed.name}")
