@@ -167,3 +167,13 @@ def test_report_times_parse_strictly(spark):
     df = spark.createDataFrame([(s,) for s in texts], "s string")
     got = [r["t"] for r in df.select(parse_report_ts("s").alias("t")).collect()]
     assert got == [dt.datetime(2020, 2, 28, 10), None, None, None, None]
+
+
+def test_report_times_are_taken_apart_once(spark):
+    text = ["2020/02/29 12:30:15", "2020/02/30 00:00:00", "2020/01/01 24:00:00", "2020/12/31 23:59:60", "2999/01/01 00:00:00", "2020-01-01 00:00:00", "TBA", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(text)], "i int, t string")
+    parsed = rows.select("i", parse_report_ts("t").alias("at"))
+    assert [r["at"] for r in parsed.orderBy("i").collect()] == [
+        dt.datetime(2020, 2, 29, 12, 30, 15), None, None, dt.datetime(2021, 1, 1), None, None, None, None]
+    # Splitting the text for every part made up most of the time that outage reports took.
+    assert "split(" not in parsed._jdf.queryExecution().optimizedPlan().toString()

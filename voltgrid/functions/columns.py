@@ -50,14 +50,14 @@ def parse_report_ts(text, max_year: int = 2262) -> Column:
     """Parse ``yyyy/MM/dd HH:mm:ss`` text to ``timestamp_ntz``.
 
     Text that does not match, impossible calendar values and years above
-    ``max_year`` give NULL.  The parts are assembled with
-    ``try_make_timestamp_ntz`` so the session time zone can never move a value.
+    ``max_year`` give NULL, and second 60 is the start of the next minute.  The
+    type has no time zone, so the session's can never move a value.  A filter
+    may work the expression out again for each use, so it takes the text apart once.
     """
     t = _col(text)
-    pieces = F.split(t, "[/ :]")
-    parts = [F.get(pieces, i).cast("int") for i in range(6)]
-    ts = F.when(t.rlike(_REPORT_TS), F.try_make_timestamp_ntz(*parts))
-    return F.when(F.year(ts) <= max_year, ts)
+    moment = lambda c: F.translate(c, "/", "-").try_cast("timestamp_ntz")
+    leap = F.when(t.rlike(r":60$"), moment(F.regexp_replace(t, r":60$", ":59")) + F.expr("interval 1 second"))
+    return F.when(t.rlike(_REPORT_TS) & (F.substring(t, 1, 4) <= f"{max_year:04d}"), F.coalesce(moment(t), leap))
 
 
 def to_double(text) -> Column:
