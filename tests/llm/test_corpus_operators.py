@@ -6,6 +6,8 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -77,6 +79,13 @@ def test_repeated_passages_match_brute_force(spark):
     assert whole.select(F.col("kept").cast("string").alias("t")).filter("not is_valid_utf8(t)").count() == 0
 
 
+def test_finished_tables_of_the_passages_are_removed(spark):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path) / "voltgrid-materialized"
+    before = set(folder.glob("*"))
+    repeated_passages.cut_repeated_passages(docs_of(spark, ["made up for this test " * 9] * 2)).collect()
+    assert len(set(folder.glob("*")) - before) == 2
+
+
 def test_sampled_pieces_decode_to_the_text(spark):
     model = tokenizer_file(PIECE_TOKENIZER)
     texts = [*ODD, words(3, 200), " two  blanks "]
