@@ -50,6 +50,15 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack_documents(docs_of(spark, []), tokenizer_file(WORD_TOKENIZER), 2).count() == 0
 
 
+def test_plain_words_are_tokenised_once_whatever_their_case():
+    with open(tokenizer_file(WORD_TOKENIZER), encoding="utf-8") as f:
+        tokenizer = packing.CachedTokenizer(f.read())
+    texts = ["Storm storm STORM", "storm storm storm"]
+    ids = tokenizer.encode(texts)
+    assert ids[0] == ids[1] == np.array(tokenizer.tokenizer.encode(texts[0], add_special_tokens=False).ids, "<u4").tobytes()
+    assert len(tokenizer.known) == 1
+
+
 def test_languages_are_told_apart(spark):
     north, south = ("skja", "vird", "hø"), ("cione", "lla", "que")
     learned = docs_of(spark, [words(i, 40, north) for i in range(20)], "no").union(docs_of(spark, [words(i, 40, south) for i in range(20)], "it"))
