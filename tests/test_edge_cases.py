@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltgrid import feeds as fd
-from voltgrid.functions.columns import csv_fields, to_double
+from voltgrid.functions.columns import csv_field_count, csv_fields, to_double, to_doubles
 from voltgrid.operators.fuzzy import best_match
 from voltgrid.operators.stats import t_two_sided_p
+from voltgrid.plans.outages import clean_outages, outage_days
 from voltgrid.sources.archives import read_zipped_reports
+from voltgrid.sources.files import OUTAGE_COLUMNS
+from voltgrid.sources.reports import bind_feed_lines, market_catalog
 from voltgrid.streaming.incremental import refresh_daily_feed
 from voltgrid.streaming.incremental_panel import row_changes
 from voltgrid.streaming.state import BatchFolders
@@ -118,3 +121,33 @@ def test_student_t_tail():
     assert math.isclose(t_two_sided_p(1.0, 1.0), 0.5, rel_tol=1e-12)
     assert math.isclose(t_two_sided_p(2.0, 2.0), 1 - 2 / math.sqrt(6), rel_tol=1e-12)
     assert math.isclose(t_two_sided_p(1.959963984540054, 1e7), 0.05, rel_tol=1e-5)
+
+
+def test_quoted_fields_split_alike_whether_or_not_they_hold_commas(spark):
+    lines = ['D,"2018/01/01 00:05:00",1,', '"a",b\r', 'D,"x,y",1', 'D,"say ""no""",1', 'ab"c,d"e', '""', '', '"open,1', '"a"b,c', ',"",']
+    want = [["D", "2018/01/01 00:05:00", "1", ""], ["a", "b"], ["D", "x,y", "1"], ["D", 'say "no"', "1"], ['ab"c', 'd"e'], [""], [""],
+            ['"open', "1"], ['"a"b', "c"], ["", "", ""]]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string").orderBy("i")
+    rows = df.select(csv_fields("line").alias("fields"), csv_field_count("line").alias("n")).collect()
+    assert [row["fields"] for row in rows] == want
+    assert [row["n"] for row in rows] == [len(fields) for fields in want]
+
+
+def test_numbers_of_an_array_read_like_single_ones(spark):
+    texts = ["1.5", "2d", "3F ", "NaN", " nan", "", "x", None, "-Infinity", "1e3", " 7 "]
+    df = spark.createDataFrame([(texts,)], "texts array<string>")
+    single = [row[0] for row in df.select(F.explode("texts").alias("t")).select(to_double("t")).collect()]
+    assert df.select(to_doubles("texts")).first()[0] == single
+
+
+def test_outage_times_are_parsed_once_a_row(spark):
+    report = spark.createDataFrame([("D",) * 23], ", ".join(f"{c} string" for c in OUTAGE_COLUMNS))
+    days = outage_days(clean_outages(report).withColumn("RegionID", F.lit("NSW1")))
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"(\d{4})") == 2
+
+
+def test_measures_of_a_report_line_are_read_in_one_step(spark):
+    lines = spark.createDataFrame([("P#DISPATCHPRICE#F#201801.CSV", 2, "I,A,B,1,SETTLEMENTDATE,REGIONID,RRP")], "file_name string, line_no int, line string")
+    rows = bind_feed_lines(lines, market_catalog(lines), fd.DISPATCH_PRICE)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("as double") <= 1

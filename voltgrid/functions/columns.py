@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 # matcher from recursing, so a field can be of any length.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 _QUOTED = r'(?s)^"(.*)"$'
+# Quotes only wrap whole fields, none of which holds a comma or a quote: the line can be split at its commas.
+_PLAIN_LINE = r'^[^"]*+(?:(?<![^,])"[^",]*+"(?![^,])[^"]*+)*+\z'
 _TYPE_SUFFIX = r"[dDfF]\s*$"
+_NO_NUMBER = _TYPE_SUFFIX + r"|[nN][aA][nN][\s\p{Cntrl}]*$"
 _REPORT_TS = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
@@ -28,7 +31,8 @@ def _col(c) -> Column:
 
 def strip_cr(line) -> Column:
     """Drop one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    c = _col(line)
+    return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
 def csv_fields(line) -> Column:
@@ -37,13 +41,15 @@ def csv_fields(line) -> Column:
     Commas inside double quotes do not split, ``""`` inside quotes is one
     quote and one trailing carriage return is ignored.
     """
-    raw = F.regexp_extract_all(F.concat(strip_cr(line), F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.transform(
+    text = strip_cr(line)
+    raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    unquoted = F.transform(
         raw,
         lambda f: F.when(
             f.rlike(_QUOTED), F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"'))
         ).otherwise(f),
     )
+    return F.when(text.rlike(_PLAIN_LINE), F.split(F.replace(text, F.lit('"'), F.lit("")), ",", -1)).otherwise(unquoted)
 
 
 def parse_report_ts(text, max_year: int = 2262) -> Column:
@@ -55,7 +61,7 @@ def parse_report_ts(text, max_year: int = 2262) -> Column:
     may work the expression out again for each use, so it takes the text apart once.
     """
     t = _col(text)
-    moment = lambda c: F.translate(c, "/", "-").try_cast("timestamp_ntz")
+    moment = lambda c: F.replace(c, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
     leap = F.when(t.rlike(r":60$"), moment(F.regexp_replace(t, r":60$", ":59")) + F.expr("interval 1 second"))
     return F.when(t.rlike(_REPORT_TS) & (F.substring(t, 1, 4) <= f"{max_year:04d}"), F.coalesce(moment(t), leap))
 
@@ -68,6 +74,11 @@ def to_double(text) -> Column:
     return F.when(~F.isnan(v) & ~_col(text).rlike(_TYPE_SUFFIX), v)
 
 
+def to_doubles(texts) -> Column:
+    """``to_double`` for every text of an array; one small loop, where many single columns make code too long to run fast."""
+    return F.transform(_col(texts), lambda t: F.when(~t.rlike(_NO_NUMBER), t)).try_cast("array<double>")
+
+
 def minutes_between(start, end) -> Column:
     """Signed fractional minutes from ``start`` to ``end``."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
@@ -123,7 +134,10 @@ def occurred(count) -> Column:
 
 def csv_field_count(line) -> Column:
     """Number of CSV fields in a report line, without unquoting them."""
-    return F.size(F.regexp_extract_all(F.concat(strip_cr(line), F.lit(",")), F.lit(_CSV_FIELD), 1))
+    text = strip_cr(line)
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","), F.lit("")))
+    return F.when(text.rlike(_PLAIN_LINE), commas + 1).otherwise(
+        F.size(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CSV_FIELD), 1)))
 
 
 def name_part(name, index: int) -> Column:

@@ -33,11 +33,13 @@ KEPT_COLUMNS = [
 
 
 def data_rows(detail: DataFrame) -> DataFrame:
-    """Outage report data rows (record type ``D``) with planned times parsed."""
-    return detail.filter(F.col("SETROWID") == "D").withColumns({
-        "_start": parse_report_ts("STARTTIME"),
-        "_end": parse_report_ts("ENDTIME"),
-    })
+    """Outage report data rows (record type ``D``) with planned times parsed.
+
+    The times come out of a generator, so that they are parsed once per row;
+    later filters on plain columns would parse them again for each comparison.
+    """
+    times = F.struct(parse_report_ts("STARTTIME").alias("_start"), parse_report_ts("ENDTIME").alias("_end"))
+    return detail.filter(F.col("SETROWID") == "D").select("*", F.inline(F.array(times)))
 
 
 def clean_outages(detail: DataFrame, start: str = fd.STUDY_START, end: str = fd.STUDY_END, more: tuple = ()) -> DataFrame:
@@ -163,7 +165,8 @@ def regional_outage_frames(spark: SparkSession, data_dir: str) -> dict:
 def located_outages(detail: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Cleaned outages with the region of their best matching station; only the mapping is written."""
     clean = clean_outages(detail)
-    mapping = materialize(substation_region_mapping(substation_ids(clean), gazetteer_candidates(gazetteer)))
+    ids = materialize(substation_ids(clean))
+    mapping = materialize(substation_region_mapping(ids, gazetteer_candidates(gazetteer)))
     return outages_with_region(clean, mapping)
 
 

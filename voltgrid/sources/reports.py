@@ -24,7 +24,7 @@ from voltgrid.functions import (
     is_csv_name,
     name_part,
     parse_report_ts,
-    to_double,
+    to_doubles,
 )
 from voltgrid.operators.broadcast import checked_broadcast
 from voltgrid.session import materialize
@@ -76,42 +76,28 @@ def file_catalog(lines: DataFrame, file_filter: Column) -> DataFrame:
     fields than the header, NULL if none) and reason ('no_header',
     'too_many_fields' or NULL for a readable file).
     """
-    counted = lines.filter(file_filter).select(
-        "file_name", "line_no", "line", csv_field_count("line").alias("n_fields")
-    )
+    selected = lines.filter(file_filter)
     # Distinct field counts per file stay few, so this reduces the line table
     # map-side to a handful of rows per file before anything is shuffled.
-    per_count = counted.groupBy("file_name", "n_fields").agg(
-        F.min(F.when(F.col("line_no") > 2, F.col("line_no"))).alias("first_line"),
-        F.max(F.when(F.col("line_no") == 2, F.col("line"))).alias("header_line"),
-    )
-    headers = (
-        per_count.groupBy("file_name")
-        .agg(F.max("header_line").alias("header_line"))
-        .withColumn("header", F.when(F.col("header_line").isNotNull(), csv_fields("header_line")))
-        .withColumn("n_header_fields", F.size("header").cast("int"))
-    )
-    bad = (
-        per_count.join(headers.select("file_name", "n_header_fields"), "file_name")
+    counts = (
+        selected.groupBy("file_name", csv_field_count("line").alias("n_fields"))
+        .agg(F.min(F.when(F.col("line_no") > 2, F.col("line_no"))).alias("first_line"))
         .groupBy("file_name")
-        .agg(
-            F.min(
-                F.when(F.col("n_fields") > F.col("n_header_fields"), F.col("first_line"))
-            ).alias("bad_line_no")
-        )
+        .agg(F.collect_list(F.struct("n_fields", "first_line")).alias("counts"))
     )
+    header_lines = selected.filter("line_no = 2").groupBy("file_name").agg(F.max("line").alias("header_line"))
+    too_long = F.filter("counts", lambda c: c["n_fields"] > F.col("n_header_fields"))
     return (
-        headers.join(bad, "file_name")
-        .withColumn(
-            "n_header_fields", F.when(F.col("header").isNotNull(), F.col("n_header_fields"))
-        )
+        counts.join(header_lines, "file_name", "left")
+        .withColumn("header", F.when(F.col("header_line").isNotNull(), csv_fields("header_line")))
+        .withColumn("n_header_fields", F.when(F.col("header").isNotNull(), F.size("header")).cast("int"))
+        .withColumn("bad_line_no", F.array_min(F.transform(too_long, lambda c: c["first_line"])))
         .withColumn(
             "reason",
             F.when(F.col("header").isNull(), F.lit("no_header"))
             .when(F.col("bad_line_no").isNotNull(), F.lit("too_many_fields")),
         )
-        .withColumn("bad_line_no", F.when(F.col("header").isNotNull(), F.col("bad_line_no")).cast("int"))
-        .select("file_name", "header", "n_header_fields", "bad_line_no", "reason")
+        .select("file_name", "header", "n_header_fields", F.col("bad_line_no").cast("int"), "reason")
     )
 
 
@@ -181,28 +167,28 @@ def bind_feed_lines(lines: DataFrame, catalog: DataFrame, feed: Feed,
     Rows whose SETTLEMENTDATE does not parse or whose REGIONID is empty drop
     out, which removes banner and footer lines.
     """
-    names = ["SETTLEMENTDATE", "REGIONID", *feed.measures, *keep_fields]
     feed_files = catalog.filter(F.col("file_name").contains(f"#{feed.dataset}#"))
     if feed.strict:
         unreadable_file = F.col("reason").isNotNull() & (F.col("header").isNotNull() | F.lit(not await_headers))
         bad = feed_files.filter(unreadable_file).select("file_name", "reason", "bad_line_no").limit(1).collect()
         if bad:
             raise ValueError(f"unreadable {feed.dataset} file {bad[0]['file_name']}: {bad[0]['reason']}, line {bad[0]['bad_line_no']}")
-    accepted = feed_files.filter(F.col("reason").isNull() & F.col("header").isNotNull()).select("file_name", *_positions(F.col("header"), names))
+    places = F.array(*(header_position(F.col("header"), m) for m in feed.measures)).alias("_places")
+    texts = ["SETTLEMENTDATE", "REGIONID", *keep_fields]
+    accepted = feed_files.filter(F.col("reason").isNull() & F.col("header").isNotNull()).select(
+        "file_name", *_positions(F.col("header"), texts), places)
     data = lines.filter(feed_file_filter(feed.dataset) & (F.col("line_no") > 2)).select(
         "file_name", "line_no", csv_fields("line").alias("fields")
     )
-    bound = data.join(checked_broadcast(accepted), "file_name")
+    bound = data.join(checked_broadcast(accepted), "file_name").withColumn(
+        "measures", to_doubles(F.transform("_places", lambda at: F.get("fields", at - 1))))
     fields = F.col("fields")
     sd_text = _field(fields, F.col("_pos_0"))
     region = _field(fields, F.col("_pos_1"))
     sd = parse_report_ts(sd_text)
-    cols = [sd.alias("SETTLEMENTDATE"), region.alias("REGIONID")]
-    for i, m in enumerate(feed.measures):
-        cols.append(to_double(_field(fields, F.col(f"_pos_{i + 2}"))).alias(m))
+    cols = [sd.alias("SETTLEMENTDATE"), region.alias("REGIONID"), *(F.get("measures", F.lit(i)).alias(m) for i, m in enumerate(feed.measures))]
     if keep_fields:
-        first = len(names) - len(keep_fields)
-        cols += [F.col("line_no"), *(_field(fields, F.col(f"_pos_{first + i}")).alias(c) for i, c in enumerate(keep_fields))]
+        cols += [F.col("line_no"), *(_field(fields, F.col(f"_pos_{i}")).alias(c) for i, c in enumerate(keep_fields, 2))]
     if keep_file:
         cols = [F.col("file_name")] + cols
     if feed.strict:
