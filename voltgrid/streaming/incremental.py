@@ -98,7 +98,8 @@ def parse_files(st: BatchFolders, feed: Feed, files: DataFrame, batch: str, awai
     """Parse the named files from all their stored lines and commit their sums."""
     files = materialize(files.select("file_name").distinct().withColumn("bucket", _bucket()))
     buckets = [r["bucket"] for r in files.select("bucket").distinct().collect()]
-    lines = (st.read("lines", st.batches("lines"), LINES).filter(F.col("bucket").isin(buckets))
+    # Every parsing step reads these lines, so repeats are dropped only once.
+    lines = materialize(st.read("lines", st.batches("lines"), LINES).filter(F.col("bucket").isin(buckets))
              .join(checked_broadcast(files.select("file_name")), "file_name", "left_semi")
              .dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "line"))
     st.write(feed_partials(lines, feed, await_headers), "partials", batch)
