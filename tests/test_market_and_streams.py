@@ -117,6 +117,23 @@ def test_late_lines_and_stopped_runs(spark, monkeypatch):
     check(arrive(F.col("file_name") == second))
 
 
+def test_only_new_lines_are_parsed(spark, monkeypatch):
+    """A made-up file arrives line by line, its header second to last; each line is parsed once its header is known."""
+    name = sorted(REPORTS)[0]
+    lines, parsed, bind = _lines(spark).filter(F.col("file_name") == name), [], incremental.bind_feed_lines
+
+    def watched(some, *args, **kwargs):
+        parsed.append(sorted(r["line_no"] for r in some.collect()))
+        return bind(some, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "bind_feed_lines", watched)
+    state = tempfile.mkdtemp(prefix="run-new-lines-")
+    for number in (3, 2, 4):
+        got = incremental.refresh_daily_feed(spark, lines.filter(F.col("line_no") == number), fd.DISPATCH_PRICE, state)
+    assert parsed == [[3], [2, 3], [2, 4]]
+    _same_daily(got, _daily(spark, lines), ["DATE", "REGIONID"], "RRP")
+
+
 def test_stream_over_shuffled_batches_equals_the_batch_job(spark, sf0001):
     work = tempfile.mkdtemp(prefix="run-stream-")
     data = os.path.join(work, "data")

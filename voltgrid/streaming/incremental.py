@@ -3,9 +3,9 @@
 Each run takes the lines that have arrived, whole files or late pieces of them:
 
 1. lines not seen before are stored, bucketed by file;
-2. files that gained lines are parsed again from all their stored lines, which
-   gives, per (file, DATE, REGIONID), the sum and count of every measure; other
-   files are not read;
+2. only these lines are parsed, and added to the sum and count of every measure per
+   (file, DATE, REGIONID).  A file is parsed from all its stored lines when its header
+   comes after them; files without new lines are not read;
 3. the (DATE, REGIONID) groups that these files have now or had before are
    recomputed from the latest sums of every file and replace exactly those rows
    of the daily table.  A file that a late line makes unreadable has no sums any
@@ -61,13 +61,6 @@ def daily_schema(feed: Feed) -> T.StructType:
     )
 
 
-def feed_partials(lines: DataFrame, feed: Feed, await_headers: bool = False) -> DataFrame:
-    """Partial sums per file of the given lines (rejected files give nothing)."""
-    filt = feed_file_filter(feed.dataset)
-    catalog = materialize(file_catalog(lines, filt).withColumn("feed", F.lit(feed.dataset)))
-    return partial_sums(bind_feed_lines(lines, catalog, feed, keep_file=True, await_headers=await_headers), feed)
-
-
 def catch_up_snapshot(st: BatchFolders, feed: Feed) -> None:
     """Bring the table up to date for the groups touched by committed batches it does not cover."""
     committed = st.committed()
@@ -91,18 +84,44 @@ def _bucket() -> Column:
 
 
 def store_lines(st: BatchFolders, lines: DataFrame, batch: str) -> None:
-    st.write(lines.select("file_name", "line_no", "line", _bucket().alias("bucket")), "lines", batch, partition_by=["bucket"])
+    # Brought together by bucket, lines fill one file each instead of one per task.
+    named = lines.select("file_name", "line_no", "line", _bucket().alias("bucket")).hint("rebalance", "bucket")
+    st.write(named, "lines", batch, partition_by=["bucket"])
 
 
-def parse_files(st: BatchFolders, feed: Feed, files: DataFrame, batch: str, await_headers: bool = False) -> None:
-    """Parse the named files from all their stored lines and commit their sums."""
-    files = materialize(files.select("file_name").distinct().withColumn("bucket", _bucket()))
+def _unparsed_lines(st: BatchFolders, files: DataFrame) -> DataFrame:
+    """Each line of ``files`` that no sum holds yet, once, and the headers: all lines of a file that is not ``summed``."""
     buckets = [r["bucket"] for r in files.select("bucket").distinct().collect()]
-    # Every parsing step reads these lines, so repeats are dropped only once.
-    lines = materialize(st.read("lines", st.batches("lines"), LINES).filter(F.col("bucket").isin(buckets))
-             .join(checked_broadcast(files.select("file_name")), "file_name", "left_semi")
-             .dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "line"))
-    st.write(feed_partials(lines, feed, await_headers), "partials", batch)
+    stored = (st.read("lines", st.batches("lines"), LINES).filter(F.col("bucket").isin(buckets))
+              .join(checked_broadcast(files.select("file_name", "summed")), "file_name"))
+    last = max(st.committed(), default="")
+    parsed = F.col("summed") & (F.col("batch") <= last) & (F.col("line_no") != 2)
+    lines = stored.filter(~parsed).dropDuplicates(["file_name", "line_no"])
+    if last:
+        lines = lines.join(stored.filter(parsed).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    return materialize(lines.select("file_name", "line_no", "line"))
+
+
+def parse_files(st: BatchFolders, feed: Feed, files: DataFrame, batch: str, await_headers: bool = False) -> None:
+    """Add the new lines of the named files to the files' sums and commit these.
+
+    A file without sums, whose header may have come only now, is parsed from all
+    its stored lines.  One that is found unreadable loses its sums.
+    """
+    summed = st.committed_partials("file_name", "latest")
+    files = files.select("file_name").distinct().withColumns({"bucket": _bucket(), "summed": F.lit(False)})
+    if summed is not None:
+        known = summed.select("file_name", F.lit(True).alias("summed")).distinct()
+        files = files.drop("summed").join(known, "file_name", "left").fillna(False, "summed")
+    files = materialize(files)
+    lines = _unparsed_lines(st, files)
+    catalog = materialize(file_catalog(lines, feed_file_filter(feed.dataset)).withColumn("feed", F.lit(feed.dataset)))
+    sums = partial_sums(bind_feed_lines(lines, catalog, feed, keep_file=True, await_headers=await_headers), feed)
+    if summed is not None:
+        readable = catalog.filter(F.col("reason").isNull()).select("file_name")
+        sums = sums.unionByName(summed.drop("batch").join(readable, "file_name", "left_semi"))
+        sums = sums.groupBy("file_name", *KEYS).agg(*(F.sum(c).alias(c) for c in sums.columns if c not in ("file_name", *KEYS)))
+    st.write(sums, "partials", batch)
     st.write(files.select("file_name"), "commits", batch)
 
 

@@ -7,10 +7,10 @@ state folder) neither loses nor double-counts a batch.
 
 Market feeds: lines of one file may arrive in any order and across batches,
 and a file can turn out to be unreadable only when its last bad line shows
-up.  Each batch therefore stores its lines (bucketed by file), re-parses the
-files it touched from all their stored lines, and writes their per-file
-partial sums; a file always counts through its latest parse, so a file found
-bad later stops contributing.  The daily table is then recomputed for the
+up.  Each batch therefore stores its lines (bucketed by file), parses them, and
+writes the per-file sums of all lines so far; lines that came before their file's
+header are parsed with it.  A file always counts through its latest sums, so a
+file found bad later stops contributing.  The daily table is then recomputed for the
 (DATE, REGIONID) groups those files touch.
 
 Outages: each batch cleans its rows, matches only substation ids not seen
