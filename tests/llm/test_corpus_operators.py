@@ -298,6 +298,14 @@ def test_perplexity_matches_dictionaries(spark):
     assert [r["perplexity"] for r in found[5:]] == [None, None]
 
 
+def test_quality_learns_from_every_trusted_document(spark, monkeypatch):
+    docs = docs_of(spark, [words(i, 20) for i in range(60)])
+    learned, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda rows, *more: learned.append([r["doc_id"] for r in rows.collect()]) or train(rows, *more))
+    assert quality.judge(docs, docs.filter("doc_id < 50").select("doc_id")).count() == 60
+    assert sorted(sum(learned, [])) == list(range(50)) and all(learned)
+
+
 def test_quality_tells_junk_from_trusted_text(spark):
     rng = random.Random(1)
     plain = [" ".join(rng.choice(["the", "of", "and", "to", words(rng.random(), 1)]) for _ in range(60)) for _ in range(200)]
