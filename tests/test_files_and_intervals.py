@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltgrid.plans.intervals import interval_panel
 from voltgrid.sources import files
+from voltgrid.sources.tables import read_table
 
 
 @pytest.fixture
@@ -76,3 +78,16 @@ def test_overlapping_outages_of_a_substation_count_once(spark):
         ("NSW1", at("03-05 00:00")): (6.0, None, 0, 0),
         ("VIC1", at("02-01 00:05")): (None, 8.0, 0, 0),
     }
+
+
+def test_a_table_in_one_row_group_is_read_on_every_core(spark, tmp_path):
+    spark.range(5000).coalesce(1).write.parquet(str(tmp_path / "numbers.parquet"))
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "2k")
+    try:
+        rows = read_table(spark, str(tmp_path), "numbers")
+        assert rows.groupBy(F.spark_partition_id()).count().count() >= spark.sparkContext.defaultParallelism
+        assert rows.distinct().count() == 5000
+    finally:
+        spark.conf.set(split, before)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltgrid.session import table_path
 
@@ -14,15 +15,16 @@ INPUT_TABLES = ("report_lines", "outage_detail", "weather_daily", "substation_ga
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """One input table (Parquet) of ``data_dir``.
 
-    With ``spread``, a table that yields fewer scan partitions than the
-    cluster has cores (a small table in few row groups) is spread round-robin
-    so per-row parsing runs on every core.  Large tables already split into
-    many partitions and are left as scanned, without a shuffle.
+    With ``spread``, a table whose rows come in fewer scan partitions than the
+    cluster has cores is spread round-robin, so per-row parsing runs on every
+    core.  That holds for small tables and for large ones in few row groups: one
+    task reads a whole row group, and the other splits of its file are empty.
+    Tables in many row groups are left as scanned, without a shuffle.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() < cores or df.select(F.spark_partition_id()).distinct().count() < cores:
             df = df.repartition(cores)
     return df
 
